@@ -73,7 +73,7 @@ f0 AS (
     CASE WHEN market_close > 0 AND close_lag_6h > 0 THEN ln(market_close / close_lag_6h) END AS market_return_6h,
     CASE WHEN market_close > 0 AND close_lag_24h > 0 THEN ln(market_close / close_lag_24h) END AS market_return_24h,
     CASE WHEN next_24h_close > 0 AND market_close > 0 THEN ln(next_24h_close / market_close) END AS next_24h_log_return,
-    CASE WHEN next_24h_close > market_close THEN 1.0 ELSE 0.0 END AS next_24h_direction
+    CASE WHEN next_24h_close > market_close THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS next_24h_direction
   FROM f0
 ), labelled AS (
   SELECT *, abs(market_return_1h) AS market_abs_return_1h, abs(market_return_6h) AS market_abs_return_6h,
@@ -82,7 +82,7 @@ f0 AS (
 ),
 thr AS (SELECT quantile_disc(next_24h_abs_return, 0.75) AS t FROM labelled),
 dataset AS (
-  SELECT labelled.*, CASE WHEN next_24h_abs_return >= thr.t THEN 1.0 ELSE 0.0 END AS next_24h_volatility_spike
+  SELECT labelled.*, CASE WHEN next_24h_abs_return >= thr.t THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END AS next_24h_volatility_spike
   FROM labelled, thr
   WHERE market_return_1h IS NOT NULL AND market_return_6h IS NOT NULL AND market_return_24h IS NOT NULL
     AND market_abs_return_1h IS NOT NULL AND market_abs_return_6h IS NOT NULL AND market_abs_return_24h IS NOT NULL
