@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension broadcast without a shuffle; beyond it the join shuffles.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a dimension for broadcast only after checking its size.
+
+    The check reads at most ``max_rows + 1`` rows of the dimension. A larger
+    dimension is returned unmarked, so Spark (and AQE at run time) picks a
+    shuffled join instead of shipping it to every executor.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim

@@ -32,9 +32,10 @@ def first_per_key(batch: DataFrame, order: Sequence[str], key: Sequence[str] = T
     row per task.
     """
     cols = [c for c in payload if c in batch.columns]
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_f")
+    first = F.min(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                           *[F.col(c).alias(f"_p_{c}") for c in cols])).alias("_f")
     return (batch.groupBy(*key).agg(first)
-            .select(*key, *[F.col(f"_f.{c}").alias(c) for c in cols]))
+            .select(*key, *[F.col(f"_f._p_{c}").alias(c) for c in cols]))
 
 
 def new_keys_only(batch: DataFrame, store: DataFrame, key: Sequence[str] = TICK_KEY) -> DataFrame:
