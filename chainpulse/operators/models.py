@@ -172,14 +172,17 @@ def majority_baseline(train: DataFrame, test: DataFrame, label: str) -> DataFram
 
 
 def regression_metrics(pred: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """n, RMSE, MAE and R² over rows with both values."""
+    """n, RMSE, MAE and R² over rows with both values.
+
+    The total sum of squares is the population variance times n; Spark merges
+    variance buffers with a numerically stable update.
+    """
     rows = pred.where(F.col(actual).isNotNull() & F.col(predicted).isNotNull())
     err = F.col(predicted) - F.col(actual)
-    mean_actual = rows.select(F.avg(actual)).scalar()
     agg = rows.agg(F.count(F.lit(1)).alias("n"),
                    F.sum(err * err).alias("sse"),
                    F.sum(F.abs(err)).alias("sae"),
-                   F.sum((F.col(actual) - mean_actual) ** 2).alias("sst"))
+                   (F.var_pop(actual) * F.count(F.lit(1))).alias("sst"))
     n = F.col("n")
     return agg.select(
         "n",
