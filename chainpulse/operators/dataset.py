@@ -57,10 +57,11 @@ def market_features(joined: DataFrame, horizons: Sequence[int] = HORIZONS,
 
 
 def forward_labels(df: DataFrame, horizon: int = 24, order: str = "hour_bucket",
-                   by: Sequence[str] = ()) -> DataFrame:
+                   by: Sequence[str] = (), unknown_as_null: bool = False) -> DataFrame:
     """Close ``horizon`` rows ahead, its log and absolute return, and the
     direction label (1.0 when the future close is higher, else 0.0, also
-    when it is unknown)."""
+    when it is unknown). ``unknown_as_null`` leaves the label NULL where the
+    future is unknown, so the last rows drop out of training and testing."""
     w = series_window(order, by)
     c = F.col("market_close")
     out = df.withColumn("next_24h_close", F.lead("market_close", horizon).over(w))
@@ -68,19 +69,27 @@ def forward_labels(df: DataFrame, horizon: int = 24, order: str = "hour_bucket",
     out = out.withColumn("next_24h_log_return", log_return(nxt, c))
     return out.withColumns({
         "next_24h_abs_return": F.abs("next_24h_log_return"),
-        "next_24h_direction": F.when(nxt > c, F.lit(1.0)).otherwise(F.lit(0.0)),
+        "next_24h_direction": (F.when(nxt > c, F.lit(1.0)).when(nxt.isNotNull(), F.lit(0.0))
+                               if unknown_as_null else
+                               F.when(nxt > c, F.lit(1.0)).otherwise(F.lit(0.0))),
     })
 
 
 def spike_label(df: DataFrame, threshold: DataFrame, col: str = "next_24h_abs_return",
-                name: str = "next_24h_volatility_spike") -> DataFrame:
-    """1.0 where ``col`` reaches the threshold, else 0.0 (also when unknown).
-
-    ``threshold`` is a one-row DataFrame (see ``quantile_threshold``); it is
-    used as a scalar subquery, so Spark computes it once and ships one value.
+                name: str = "next_24h_volatility_spike",
+                unknown_as_null: bool = False) -> DataFrame:
+    """1.0 where ``col`` reaches the threshold, else 0.0 (also when unknown,
+    unless ``unknown_as_null``).
+
+    ``threshold`` is a one-row DataFrame (see ``quantile_threshold``), computed
+    over all rows or only training rows; it is used as a scalar subquery, so
+    Spark computes it once and ships one value.
     """
     t = threshold.select(F.col("threshold")).scalar()
-    return df.withColumn(name, F.when(F.col(col) >= t, F.lit(1.0)).otherwise(F.lit(0.0)))
+    v = F.col(col)
+    label = (F.when(v >= t, F.lit(1.0)).when(v.isNotNull(), F.lit(0.0)) if unknown_as_null
+             else F.when(v >= t, F.lit(1.0)).otherwise(F.lit(0.0)))
+    return df.withColumn(name, label)
 
 
 def drop_warmup(df: DataFrame) -> DataFrame:

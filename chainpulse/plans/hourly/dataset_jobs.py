@@ -204,3 +204,21 @@ def symbol_hourly_returns(spark: SparkSession, root: str) -> DataFrame:
                          F.avg("volume").over(ts.trailing("hour_bucket", 24, ["symbol"])))
     return out.select("symbol", "hour_bucket", "close", "return_1h", "return_6h", "return_24h",
                       "volume_24h_avg")
+
+
+def kline_page_daily_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Daily closes from landed REST kline pages, with the previous close, the
+    daily return and the next day's return, per symbol.
+
+    Pages cut off in transfer give no candles; a day repeated by overlapping
+    pages takes the close of the page fetched last.
+    """
+    from chainpulse.operators.ticks import daily_returns
+    from chainpulse.sources.files import kline_page_rows
+    from chainpulse.sources.tables import read_table
+
+    pages = read_table(spark, root, "kline_pages")
+    closes = cdl.daily_closes(kline_page_rows(pages))
+    out = daily_returns(closes, "close", "date", by=["symbol"])
+    return out.select("symbol", "date", "close", "prev_price", "daily_return",
+                      F.col("`daily_return_t+1`").alias("next_daily_return"))

@@ -35,6 +35,14 @@ def _train_test(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
+def _has_rows(df: DataFrame) -> bool:
+    return df.limit(1).count() > 0
+
+
+CLASS_PREDICTION_SCHEMA = ("hour_bucket timestamp, market_close double, label double, "
+                           "prediction double, probability double")
+
+
 # ---------------------------------------------------------------- rule-based
 
 def rule_spike_predictions(dataset: DataFrame) -> DataFrame:
@@ -108,6 +116,9 @@ def risk_scores_rule(spark: SparkSession, root: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, root: str, label: str = DIRECTION_LABEL) -> DataFrame:
     """The 28 features in model order, raw and divided by the training deviation."""
     rows = split_dataset(hourly_risk_dataset(spark, root), label)
+    if not _has_rows(rows.where(F.col("split") == "train")):
+        return spark.createDataFrame([], "hour_bucket timestamp, split string, "
+                                         "features array<double>, scaled array<double>")
     assembler = VectorAssembler(inputCols=MODEL_FEATURES, outputCol="raw")
     assembled = assembler.transform(rows)
     scaler = StandardScaler(inputCol="raw", outputCol="scaled_vec", withMean=False, withStd=True)
@@ -119,12 +130,20 @@ def feature_vectors(spark: SparkSession, root: str, label: str = DIRECTION_LABEL
 
 # ---------------------------------------------------------------- classifiers
 
-def classifier_predictions(dataset: DataFrame, label: str, kind: str, **overrides) -> DataFrame:
-    train, test = _train_test(split_dataset(dataset, label))
+def fit_and_score(train: DataFrame, test: DataFrame, label: str, kind: str,
+                  **overrides) -> DataFrame:
+    """Test predictions of one classifier; no training rows gives no predictions."""
+    if not _has_rows(train):
+        return train.sparkSession.createDataFrame([], CLASS_PREDICTION_SCHEMA)
     model = mdl.fit_classifier(train, label, kind, **overrides)
     return mdl.class_predictions(model, test, label)
 
 
+def classifier_predictions(dataset: DataFrame, label: str, kind: str, **overrides) -> DataFrame:
+    train, test = _train_test(split_dataset(dataset, label))
+    return fit_and_score(train, test, label, kind, **overrides)
+
+
 def direction_logistic_classifier(spark: SparkSession, root: str) -> DataFrame:
     """24-hour direction from L2 logistic regression on scaled features."""
     return classifier_predictions(hourly_risk_dataset(spark, root), DIRECTION_LABEL,
@@ -157,8 +176,7 @@ def compare_classifiers(dataset: DataFrame, out_dir: str,
             te = test.agg(F.count(F.lit(1)).alias("rows"), F.avg(label).alias("rate")).first()
             baseline = mdl.majority_baseline(train, test, label).first()["baseline_accuracy"]
             for kind in kinds:
-                model = mdl.fit_classifier(train, label, kind)
-                pred = write_stage(mdl.class_predictions(model, test, label),
+                pred = write_stage(fit_and_score(train, test, label, kind),
                                    f"{out_dir}/predictions/{label}/{kind}")
                 metrics = mdl.classification_metrics(pred).first()
                 confusion = mdl.confusion_metrics(pred).first()
@@ -175,7 +193,8 @@ def compare_classifiers(dataset: DataFrame, out_dir: str,
               "fp bigint, tn bigint, fn bigint, precision_positive double, "
               "recall_positive double, f1_positive double")
     summary = dataset.sparkSession.createDataFrame(rows, schema)
-    export_csv(summary, f"{out_dir}/classifier_summary", order_by=["label", F.desc("auc")])
+    export_csv(mdl.rank_models(summary, "classifier"), f"{out_dir}/classifier_summary",
+               order_by=["label", F.desc_nulls_last("auc"), "model"])
     return summary
 
 
@@ -202,6 +221,10 @@ def regressor_predictions(split: DataFrame, kind: str, **overrides) -> DataFrame
     """Fit ``kind`` on the training rows and score the test rows with risk flags
     against the training 0.75 quantile of the target."""
     train, test = _train_test(split)
+    if not _has_rows(train):
+        return split.sparkSession.createDataFrame(
+            [], ", ".join(f"{c} {'timestamp' if c == 'hour_bucket' else 'double'}"
+                          for c in REGRESSION_COLUMNS))
     model = mdl.fit_regressor(train, VOLATILITY_TARGET, kind, **overrides)
     t = ts.quantile_threshold(train, VOLATILITY_TARGET, 0.75, 0).select("threshold").scalar()
     pred = model.transform(test).select(
@@ -246,7 +269,8 @@ def compare_regressors(dataset: DataFrame, out_dir: str,
     schema = ("model string, label string, train_rows bigint, test_rows bigint, "
               "feature_count int, risk_threshold double, rmse double, mae double, r2 double")
     summary = dataset.sparkSession.createDataFrame(rows, schema)
-    export_csv(summary, f"{out_dir}/regressor_summary", order_by=["rmse"])
+    export_csv(mdl.rank_models(summary, "regressor"), f"{out_dir}/regressor_summary",
+               order_by=[F.asc_nulls_last("rmse"), "model"])
     return summary
 
 
