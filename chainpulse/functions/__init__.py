@@ -4,7 +4,6 @@ from chainpulse.functions.columns import (
     epoch_to_timestamp,
     exact_avg,
     exact_sum,
-    is_bad_number,
     log_return,
     pct_change,
     rounded,
@@ -14,6 +13,6 @@ from chainpulse.functions.columns import (
 )
 
 __all__ = [
-    "epoch_to_timestamp", "exact_avg", "exact_sum", "is_bad_number", "log_return",
+    "epoch_to_timestamp", "exact_avg", "exact_sum", "log_return",
     "pct_change", "rounded", "safe_divide", "split_symbol", "to_number",
 ]

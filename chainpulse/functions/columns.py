@@ -68,10 +68,6 @@ def to_number(text) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def is_bad_number(text) -> Column:
-    return ~F.coalesce(F.trim(_c(text)).rlike(DECIMAL_PATTERN), F.lit(False))
-
-
 def epoch_to_timestamp(text) -> Column:
     """Epoch text in ms or µs (16 digits) to a timestamp truncated to seconds."""
     t = F.trim(_c(text))

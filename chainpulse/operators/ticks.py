@@ -42,11 +42,6 @@ def recent_ticks(ticks: DataFrame, asset_type: str, as_of, lookback: str = "1 ho
     return ticks.where(cond)
 
 
-def latest_tick_time(ticks: DataFrame) -> Column:
-    """The newest ``window_start`` of a tick table, as a scalar subquery."""
-    return ticks.select(F.max("window_start")).scalar()
-
-
 def enrich_crypto(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     """Drop NULL prices and attach ``base, quote, category``.
 

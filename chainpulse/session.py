@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,10 +77,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
-
-def join_path(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts if p)
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(path)
