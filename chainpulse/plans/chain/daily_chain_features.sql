@@ -6,9 +6,9 @@ WITH d AS (
   FROM btc_tx GROUP BY 1
 ), w AS (
   SELECT date,
-tx_count,
-total_fee,
-total_input_value,
+    tx_count,
+    total_fee,
+    total_input_value,
     lag(tx_count, 1) OVER (ORDER BY date) AS tx_count_lag_1,
     lag(tx_count, 7) OVER (ORDER BY date) AS tx_count_lag_7,
     round((avg(tx_count) OVER (ORDER BY date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))::VARCHAR::DECIMAL(38,18), 2)::DOUBLE AS tx_count_3d_avg,

@@ -123,7 +123,7 @@ def mirror_transactions(tx: DataFrame, dst: str, chain: str, start: str | dt.dat
     landed = F.to_date("date")
     rows = (tx.where((landed >= first) & (landed < F.date_add(first, days)))
             .withColumns({"chain": F.lit(chain), "s3_date": landed}))
-    write_partitions(rows, dst, ["chain", "s3_date"])
+    write_partitions(rows, dst, ["chain", "s3_date"], spread_by=["hash"])
 
 
 def transaction_mirror(spark: SparkSession, root: str, start: str | None = None,

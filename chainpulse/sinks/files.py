@@ -18,9 +18,18 @@ def write_stage(df: DataFrame, path: str, read_back: bool = True) -> DataFrame:
     return df.sparkSession.read.parquet(path) if read_back else df
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                     spread_by: Sequence[str] = ()) -> None:
     """Write partitioned by ``partition_by`` and replace only the partitions
-    present in ``df``; other partitions already under ``path`` stay as they are."""
+    present in ``df``; other partitions already under ``path`` stay as they are.
+
+    ``spread_by`` range-partitions the rows on the partition columns plus
+    these columns first: each task then writes a contiguous run of
+    partitions (few files per partition), and a partition holding a large
+    share of the rows is still split across tasks by the extra columns.
+    """
+    if spread_by:
+        df = df.repartitionByRange(*partition_by, *spread_by)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)

@@ -116,6 +116,10 @@ class TickStore:
             if not days:
                 return
             fresh = new_keys_only(deduped, self._rows_on(days))
+            # Range-partitioning by day (then key) gives each task a contiguous
+            # run of days, so a batch spanning many days writes few files per
+            # day, and a day with a large share of the batch is still split.
+            fresh = fresh.repartitionByRange(PARTITION, "symbol", "window_start")
             fresh.write.mode("append").partitionBy(PARTITION).parquet(self.path)
         finally:
             deduped.unpersist()

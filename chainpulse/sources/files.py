@@ -132,13 +132,15 @@ def kline_page_rows(pages: DataFrame) -> DataFrame:
                            *[F.col("k")[i].alias(name) for i, name in enumerate(KLINE_FIELDS)])
 
 
-def read_kline_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed pages, one JSON body per line of text files."""
-    return (spark.read.text(path)
-            .select(F.monotonically_increasing_id().alias("page_id"),
-                    F.lit(None).cast("string").alias("symbol"),
-                    F.lit(None).cast("timestamp").alias("fetched_at"),
-                    F.col("value").alias("body")))
+def read_kline_pages(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """Landed pages of one symbol, one JSON body per line of text files; the
+    file's modification time stands for the fetch time."""
+    return (spark.read.format("text").load(path)
+            .select(F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.file_modification_time").alias("fetched_at"),
+                    F.col("value").alias("body"))
+            .withColumn("page_id", F.xxhash64("file", "body"))
+            .select("page_id", F.lit(symbol).alias("symbol"), "fetched_at", "body"))
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -123,3 +123,14 @@ def test_partition_overwrite_is_dynamic(spark, tmp_path):
     write_partitions(spark.createDataFrame([(9, "y")], "v int, part string"), dst, ["part"])
     got = sorted(tuple(r) for r in spark.read.parquet(dst).collect())
     assert got == [(1, "x"), (9, "y")]
+
+
+def test_kline_pages_from_text_files(spark, tmp_path):
+    pages = spark.read.parquet(f"{data_root('sf0.01')}/kline_pages.parquet")
+    btc = pages.where(F.col("symbol") == "BTCUSDT")
+    path = str(tmp_path / "pages")
+    btc.select("body").write.text(path)
+    read = files.read_kline_pages(spark, path, "BTCUSDT")
+    got = files.kline_page_rows(read).select("open_time", "close")
+    expected = files.kline_page_rows(btc).select("open_time", "close")
+    assert sorted(got.collect()) == sorted(expected.collect())
