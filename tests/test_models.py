@@ -7,6 +7,7 @@ import itertools
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.linalg import Vectors
@@ -130,3 +131,38 @@ def test_logistic_classifier_invariants(spark):
     n = len(parts)
     assert len(pred) == n - math.floor(0.8 * n)
     assert parts.loc[parts.split == "train", "hour_bucket"].max() < pred["hour_bucket"].min()
+
+
+def _planted(spark, n=240, seed=11):
+    """Rows built here: 28 noise features, one of which carries the signal."""
+    from chainpulse.schemas import MODEL_FEATURES
+
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, len(MODEL_FEATURES)))
+    signal = x[:, 20]
+    spike = (signal > 0.3).astype(float)
+    vol = 0.5 + 0.3 * signal + rng.normal(scale=0.02, size=n)
+    rows = [tuple(float(v) for v in x[i]) + (float(i), 100.0, float(spike[i]), float(vol[i]))
+            for i in range(n)]
+    cols = MODEL_FEATURES + ["hour_bucket", "market_close", "label", "target"]
+    df = spark.createDataFrame(rows, cols)
+    return df.where(F.col("hour_bucket") < n * 0.8), df.where(F.col("hour_bucket") >= n * 0.8)
+
+
+@pytest.mark.parametrize("kind", ["LogisticRegression", "RandomForestClassifier", "GBTClassifier"])
+def test_classifiers_find_a_planted_signal(spark, kind):
+    train, test = _planted(spark)
+    model = mdl.fit_classifier(train, "label", kind)
+    pred = mdl.class_predictions(model, test, "label")
+    acc = mdl.classification_metrics(pred).first().accuracy
+    base = mdl.majority_baseline(train, test, "label").first().baseline_accuracy
+    assert acc > base + 0.1
+
+
+@pytest.mark.parametrize("kind", ["RandomForestRegressor", "GBTRegressor"])
+def test_regressors_find_a_planted_signal(spark, kind):
+    train, test = _planted(spark)
+    model = mdl.fit_regressor(train, "target", kind)
+    pred = model.transform(test)
+    m = mdl.regression_metrics(pred, "target", "prediction").first()
+    assert m.r2 > 0.5 and m.rmse >= m.mae >= 0
