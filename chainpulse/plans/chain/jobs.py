@@ -137,12 +137,19 @@ def transaction_mirror(spark: SparkSession, root: str, start: str | None = None,
     if start is None or days is None:
         bounds = tx.agg(F.min(F.to_date("date")), F.max(F.to_date("date"))).first()
         if bounds[0] is None:
-            return tx.withColumns({"chain": F.lit(chain), "s3_date": F.to_date("date")}).limit(0)
+            empty = tx.withColumns({"chain": F.lit(chain), "s3_date": F.to_date("date")})
+            return empty.limit(0)
         start, days = bounds[0], (bounds[1] - bounds[0]).days + 1
     dst = dst or f"{stage_folder(spark, 'mirror')}/transactions"
     mirror_transactions(tx, dst, chain, start, days)
     first = dt.date.fromisoformat(str(start))
     last = first + dt.timedelta(days=days)
-    return (spark.read.parquet(dst)
-            .where((F.col("chain") == chain) & (F.col("s3_date") >= F.lit(first))
-                   & (F.col("s3_date") < F.lit(last))))
+    mirrored = (spark.read.parquet(dst)
+                .where((F.col("chain") == chain) & (F.col("s3_date") >= F.lit(first))
+                       & (F.col("s3_date") < F.lit(last))))
+    lead = [c for c in MIRROR_COLUMNS if c in mirrored.columns]
+    return mirrored.select(*lead, *[c for c in mirrored.columns if c not in lead])
+
+
+MIRROR_COLUMNS = ["hash", "block_number", "block_timestamp", "size", "fee", "input_value",
+                  "output_value", "chain", "s3_date"]

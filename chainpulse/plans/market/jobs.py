@@ -5,6 +5,7 @@ would take right after the last tick landed."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections import namedtuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from chainpulse.plans.common import (
 from chainpulse.sinks import TickStore, append_metrics
 from chainpulse.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The trailing window the jobs use unless told otherwise.
 LOOKBACK = "1 day"
 
@@ -157,12 +160,20 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
     return Snapshot(appended, movers, volatile, quality)
 
 
+def _report(snapshot: Snapshot) -> DataFrame:
+    """Log a snapshot's top lists and quality counts; return its appended rows."""
+    log.info("top movers: %s", [(r.symbol, r.momentum) for r in snapshot.top_movers])
+    log.info("top volatile: %s", [(r.symbol, r.price_range) for r in snapshot.top_volatile])
+    log.info("quality: %s", snapshot.quality.asDict() if snapshot.quality else None)
+    return snapshot.appended
+
+
 def crypto_market_snapshot(spark: SparkSession, root: str, as_of=None,
                            lookback: str = LOOKBACK, log_dir: str | None = None) -> DataFrame:
     """One crypto snapshot; returns the metric rows it appended."""
     win, at = window_ticks(spark, root, "crypto", as_of, lookback)
     log_dir = log_dir or f"{stage_folder(spark, 'metric_logs')}/crypto"
-    return market_snapshot(win, crypto_pairs(spark, root), "crypto", at, log_dir).appended
+    return _report(market_snapshot(win, crypto_pairs(spark, root), "crypto", at, log_dir))
 
 
 def stock_market_snapshot(spark: SparkSession, root: str, as_of=None,
@@ -170,7 +181,7 @@ def stock_market_snapshot(spark: SparkSession, root: str, as_of=None,
     """One US stock snapshot; returns the metric rows it appended."""
     win, at = window_ticks(spark, root, "us_stock", as_of, lookback)
     log_dir = log_dir or f"{stage_folder(spark, 'metric_logs')}/us_stock"
-    return market_snapshot(win, stock_sectors(spark, root), "us_stock", at, log_dir).appended
+    return _report(market_snapshot(win, stock_sectors(spark, root), "us_stock", at, log_dir))
 
 
 def crypto_daily_prices(spark: SparkSession, root: str) -> DataFrame:
