@@ -106,36 +106,60 @@ def to_metric_rows(wide: DataFrame, key: str, summary_time,
                        F.col("metric_value").cast("double").alias("metric_value"))
 
 
-def _group_rows(per_symbol: DataFrame, group: str, prefix: str, count_name: str) -> DataFrame:
-    g = per_symbol.groupBy(F.col(group).alias("group_key")).agg(
-        (F.sum("price_sum") / F.sum("tick_count")).alias(f"avg_price_by_{prefix}"),
-        F.avg("momentum").alias(f"avg_momentum_by_{prefix}"),
-        F.count(F.lit(1)).cast("double").alias(count_name))
-    return g
+def crypto_group_rows(per_symbol: DataFrame) -> DataFrame:
+    """Category and quote metrics from per-symbol rows that carry ``category``,
+    ``quote``, ``price_sum``, ``tick_count`` and ``momentum``.
+
+    Each symbol row is sent to its category group and its quote group in one
+    aggregate, so the window is scanned and shuffled once for both.
+    """
+    keyed = per_symbol.select(
+        "symbol", "price_sum", "tick_count", "momentum",
+        F.explode(F.array(
+            F.struct(F.lit("category").alias("kind"), F.col("category").alias("group_key")),
+            F.struct(F.lit("quote").alias("kind"), F.col("quote").alias("group_key")),
+        )).alias("g"))
+    grouped = keyed.groupBy(F.col("g.kind").alias("kind"), F.col("g.group_key").alias("group_key")).agg(
+        (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price"),
+        F.avg("momentum").alias("avg_momentum"),
+        F.count_distinct("symbol").cast("double").alias("symbols"))
+    metric = F.when(F.col("kind") == "category", F.array(
+        F.struct(F.lit("avg_price_by_category").alias("metric_type"),
+                 F.col("avg_price").alias("metric_value")),
+        F.struct(F.lit("avg_momentum_by_category").alias("metric_type"),
+                 F.col("avg_momentum").alias("metric_value")),
+    )).otherwise(F.array(
+        F.struct(F.lit("symbol_count_by_quote").alias("metric_type"),
+                 F.col("symbols").alias("metric_value"))))
+    return (grouped.select("group_key", F.explode(metric).alias("m"))
+            .select("group_key", "m.metric_type", "m.metric_value"))
+
+
+def sector_group_rows(per_symbol: DataFrame) -> DataFrame:
+    """Sector metrics from per-symbol rows that carry ``sector`` and sums."""
+    g = per_symbol.groupBy(F.col("sector").alias("group_key")).agg(
+        (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price_by_sector"),
+        F.avg("momentum").alias("avg_momentum_by_sector"),
+        F.count(F.lit(1)).cast("double").alias("symbol_count_by_sector"))
+    return g.unpivot(["group_key"], ["avg_price_by_sector", "avg_momentum_by_sector",
+                                     "symbol_count_by_sector"], "metric_type", "metric_value")
+
+
+CRYPTO_KEYS = ("symbol", "category", "quote")
+STOCK_KEYS = ("symbol", "sector")
 
 
 def crypto_group_metrics(enriched: DataFrame) -> DataFrame:
     """Long rows ``(group_key, metric_type, metric_value)``: per category the
     tick-weighted mean price and the symbol-weighted mean momentum; per quote
     currency the number of distinct symbols."""
-    per_symbol = symbol_metrics(enriched, ("symbol", "category", "quote"), carry_sums=True)
-    cat = _group_rows(per_symbol, "category", "category", "_n").select(
-        "group_key", "avg_price_by_category", "avg_momentum_by_category")
-    quote = per_symbol.groupBy(F.col("quote").alias("group_key")).agg(
-        F.count_distinct("symbol").cast("double").alias("symbol_count_by_quote"))
-    return (cat.unpivot(["group_key"], ["avg_price_by_category", "avg_momentum_by_category"],
-                        "metric_type", "metric_value")
-            .unionByName(quote.unpivot(["group_key"], ["symbol_count_by_quote"],
-                                       "metric_type", "metric_value")))
+    return crypto_group_rows(symbol_metrics(enriched, CRYPTO_KEYS, carry_sums=True))
 
 
 def sector_metrics(enriched: DataFrame) -> DataFrame:
     """Long rows per sector: tick-weighted mean price, symbol-weighted mean
     momentum and the number of distinct symbols."""
-    per_symbol = symbol_metrics(enriched, ("symbol", "sector"), carry_sums=True)
-    g = _group_rows(per_symbol, "sector", "sector", "symbol_count_by_sector")
-    return g.unpivot(["group_key"], ["avg_price_by_sector", "avg_momentum_by_sector",
-                                     "symbol_count_by_sector"], "metric_type", "metric_value")
+    return sector_group_rows(symbol_metrics(enriched, STOCK_KEYS, carry_sums=True))
 
 
 def tick_quality(window_ticks: DataFrame, meta: DataFrame) -> DataFrame:

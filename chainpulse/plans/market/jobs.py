@@ -134,11 +134,12 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
     counts. An empty window appends nothing."""
     if asset_type == "crypto":
         enriched = tk.enrich_crypto(win, meta)
-        groups = tk.crypto_group_metrics(enriched)
+        per_symbol = tk.symbol_metrics(enriched, tk.CRYPTO_KEYS, carry_sums=True).persist()
+        groups = tk.crypto_group_rows(per_symbol)
     else:
         enriched = tk.enrich_stocks(win, meta)
-        groups = tk.sector_metrics(enriched)
-    per_symbol = tk.symbol_metrics(enriched).persist()
+        per_symbol = tk.symbol_metrics(enriched, tk.STOCK_KEYS, carry_sums=True).persist()
+        groups = tk.sector_group_rows(per_symbol)
     try:
         symbol_rows = tk.to_metric_rows(per_symbol, "symbol", as_of, key_name="key")
         group_rows = groups.select(tk.as_time(as_of).alias("summary_time"),
