@@ -116,7 +116,9 @@ def exact_auc(pred: DataFrame, label: str = "label", score: str = "probability")
 
     Rows are first counted per distinct score (a partial aggregate), then a
     running sum over the distinct scores gives, for each score, the negatives
-    ranked below it.
+    ranked below it. The running sum orders the distinct scores in one task;
+    for millions of distinct scores, ``BinaryClassificationEvaluator`` with a
+    bounded ``numBins`` is the distributed alternative.
     """
     y = F.col(label)
     per_score = pred.groupBy(F.col(score).alias("s")).agg(

@@ -211,6 +211,10 @@ def quantile_threshold(df: DataFrame, col: str, q: float = 0.75,
     ``relative_error=0`` gives the exact discrete quantile (the smallest value
     with at least q of the values at or below it); otherwise Spark's
     approximate percentile with accuracy 1/relative_error. No values gives NULL.
+
+    The exact form keeps a count per distinct value in one buffer, which suits
+    an aggregated series (one row per hour); for raw facts use the
+    approximate form, whose sketch has a fixed size.
     """
     c = F.col(col)
     if relative_error == 0:
