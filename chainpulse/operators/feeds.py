@@ -114,7 +114,8 @@ def encode_quotes(ticks: DataFrame, indices: DataFrame | None = None) -> DataFra
     rows = ticks.where(F.col("type").isin("hk_stock", "index") & F.col("avg_price").isNotNull())
     if indices is None:
         indices = ticks.where(F.col("type") == "index").select("symbol").distinct()
-    marks = indices.select("symbol").distinct().withColumn("_index", F.lit(True))
+    marks = bounded_broadcast(indices.select("symbol").distinct()
+                              .withColumn("_index", F.lit(True)))
     rows = rows.join(marks, "symbol", "left")
     kind = F.when(F.col("_index"), F.lit("index")).otherwise(F.lit("hk_stock"))
     message = F.to_json(F.struct(
