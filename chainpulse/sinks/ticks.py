@@ -50,6 +50,27 @@ def _as_ticks(df: DataFrame) -> DataFrame:
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TICK_SCHEMA.fields])
 
 
+# Beyond this many separate days the day ranges are merged into one span, so
+# the pushed-down predicate stays small; the join still matches exact keys.
+MAX_DAY_RANGES = 64
+
+
+def _on_days(ts, days: list[dt.date]):
+    """``ts`` falls on one of ``days`` (UTC), as range predicates Parquet can use."""
+    days = sorted(set(days))
+    if len(days) > MAX_DAY_RANGES:
+        days = [days[0], days[-1]]
+        lo = dt.datetime.combine(days[0], dt.time())
+        hi = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
+        return (ts >= F.lit(lo)) & (ts < F.lit(hi))
+    cond = None
+    for d in days:
+        lo = dt.datetime.combine(d, dt.time())
+        one = (ts >= F.lit(lo)) & (ts < F.lit(lo + dt.timedelta(days=1)))
+        cond = one if cond is None else cond | one
+    return cond
+
+
 class TickStore:
     """A duplicate-free tick table: read-only ``base`` plus appended rows at ``path``."""
 
@@ -81,13 +102,12 @@ class TickStore:
 
     def _rows_on(self, days: list[dt.date]) -> DataFrame:
         """Store rows on the given UTC days; prunes appended partitions and lets
-        the base scan skip row groups by ``window_start`` statistics."""
-        lo = dt.datetime.combine(min(days), dt.time())
-        hi = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
+        the base scan skip row groups by ``window_start`` statistics. Each day
+        is its own range, so a batch holding a few very late ticks does not
+        widen the scan to every day in between."""
         parts = []
         if self.base is not None:
-            parts.append(self.base.where((F.col("window_start") >= F.lit(lo))
-                                         & (F.col("window_start") < F.lit(hi))))
+            parts.append(self.base.where(_on_days(F.col("window_start"), days)))
         appended = self._appended()
         if appended is not None:
             parts.append(appended.where(F.col(PARTITION).isin(days)).drop(PARTITION))
