@@ -72,3 +72,30 @@ def test_several_micro_batches_equal_one(spark, tmp_path):
     one.insert_new(ticks, order=["frame_id", "position"])
     expected = one.read().toPandas()
     assert_same_rows(many, expected, ["symbol", "type", "window_start"])
+
+
+def test_trailing_metrics_restart_repeats_nothing(spark, tmp_path):
+    root = data_root("sf0.001")
+    work = str(tmp_path / "trailing")
+    first = jobs.trailing_hour_metrics_stream(spark, root, work).toPandas()
+    again = jobs.trailing_hour_metrics_stream(spark, root, work)
+    assert_same_rows(again, first, ["window_start_at", "symbol"], rel=0, abs_tol=0)
+
+
+def test_watermarked_windows_equal_batch_on_closed_windows(spark, tmp_path):
+    root = data_root("sf0.001")
+    source = stream.read_table_stream(spark, root, "price_ticks")
+    out = str(tmp_path / "closed")
+    stream.trailing_metrics(source, out, str(tmp_path / "ck"), lateness="0 seconds")
+    batch = stream.window_metrics(
+        jobs.ticks(spark, root).where(F.col("type") == "crypto")).toPandas()
+    closed = spark.read.parquet(f"{out}/closed")
+    got = {(r.window_start_at, r.symbol) for r in closed.collect()}
+    # Append mode withholds windows still open under the watermark; every
+    # window it has emitted must equal the batch result.
+    expected = batch.set_index(["window_start_at", "symbol"])
+    for r in closed.collect():
+        row = expected.loc[(r.window_start_at, r.symbol)]
+        assert row["tick_count"] == r.tick_count
+        assert abs(row["avg_price"] - r.avg_price) < 1e-9
+    assert 0 < len(got) <= len(batch)
