@@ -19,13 +19,29 @@ from chainpulse.operators import models as mdl
 from chainpulse.operators import timeseries as ts
 from chainpulse.operators.dataset import model_rows
 from chainpulse.plans.common import stage_folder
-from chainpulse.plans.hourly.dataset_jobs import hourly_risk_dataset, with_realized_volatility
+from chainpulse.plans.hourly.dataset_jobs import (
+    CHAIN_FEATURE_COLUMNS,
+    DATASET_COLUMNS,
+    hourly_risk_dataset,
+    with_realized_volatility,
+)
 from chainpulse.schemas import DIRECTION_LABEL, MODEL_FEATURES, SPIKE_LABEL, VOLATILITY_TARGET
 from chainpulse.sinks import export_csv, replace_table, write_stage
+from chainpulse.sources.files import read_stage
 
 LABELS = (DIRECTION_LABEL, SPIKE_LABEL)
 
 
+def load_dataset(spark: SparkSession, root: str,
+                 dataset: str | None = None) -> DataFrame:
+    """The labelled hourly dataset: read from a stored stage when ``dataset``
+    names one (so several model jobs share one build and none rescans the raw
+    transactions), otherwise built from the tables under ``root``."""
+    if dataset:
+        return read_stage(spark, dataset, DATASET_COLUMNS + CHAIN_FEATURE_COLUMNS)
+    return hourly_risk_dataset(spark, root)
+
+
 def split_dataset(dataset: DataFrame, label: str, extra: Sequence[str] = ()) -> DataFrame:
     """Clean rows for ``label`` with the chronological 80/20 ``split`` column."""
     return ts.chronological_split(model_rows(dataset, label, MODEL_FEATURES, extra))
@@ -57,23 +73,25 @@ def rule_spike_predictions(dataset: DataFrame) -> DataFrame:
                        F.col("market_abs_return_24h").alias("probability"))
 
 
-def spike_rule_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+def spike_rule_classification_metrics(spark: SparkSession, root: str,
+                                      dataset: str | None = None) -> DataFrame:
     """Accuracy, weighted F1 and exact AUC of the rule-based spike predictor."""
-    return mdl.classification_metrics(rule_spike_predictions(hourly_risk_dataset(spark, root)))
+    return mdl.classification_metrics(rule_spike_predictions(load_dataset(spark, root, dataset)))
 
 
-def spike_rule_confusion(spark: SparkSession, root: str) -> DataFrame:
+def spike_rule_confusion(spark: SparkSession, root: str,
+                         dataset: str | None = None) -> DataFrame:
     """Confusion counts and positive-class scores of the rule-based spike predictor."""
-    return mdl.confusion_metrics(rule_spike_predictions(hourly_risk_dataset(spark, root)))
+    return mdl.confusion_metrics(rule_spike_predictions(load_dataset(spark, root, dataset)))
 
 
-def majority_baseline(spark: SparkSession, root: str,
-                      labels: Sequence[str] = LABELS) -> DataFrame:
+def majority_baseline(spark: SparkSession, root: str, labels: Sequence[str] = LABELS,
+                      dataset: str | None = None) -> DataFrame:
     """Test accuracy of the commonest training label, one row per label."""
-    dataset = hourly_risk_dataset(spark, root)
+    data = load_dataset(spark, root, dataset)
     out = None
     for label in labels:
-        train, test = _train_test(split_dataset(dataset, label))
+        train, test = _train_test(split_dataset(data, label))
         row = mdl.majority_baseline(train, test, label).select(
             F.lit(label).alias("label"), "majority", "baseline_accuracy")
         out = row if out is None else out.unionByName(row)
@@ -91,17 +109,19 @@ def rule_volatility_predictions(dataset: DataFrame) -> tuple[DataFrame, DataFram
     return train, test
 
 
-def volatility_rule_regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+def volatility_rule_regression_metrics(spark: SparkSession, root: str,
+                                       dataset: str | None = None) -> DataFrame:
     """RMSE, MAE and R² of the trailing-volatility predictor on test rows."""
-    _, test = rule_volatility_predictions(hourly_risk_dataset(spark, root))
+    _, test = rule_volatility_predictions(load_dataset(spark, root, dataset))
     return mdl.regression_metrics(test, "actual_realized_volatility",
                                   "predicted_realized_volatility")
 
 
-def risk_scores_rule(spark: SparkSession, root: str) -> DataFrame:
+def risk_scores_rule(spark: SparkSession, root: str,
+                     dataset: str | None = None) -> DataFrame:
     """Percent volatility and high-risk flags of the trailing-volatility predictor
     against the training 0.75 quantile of actual volatility."""
-    train, test = rule_volatility_predictions(hourly_risk_dataset(spark, root))
+    train, test = rule_volatility_predictions(load_dataset(spark, root, dataset))
     t = ts.quantile_threshold(train, VOLATILITY_TARGET, 0.75, 0).select("threshold").scalar()
     scored = mdl.risk_scores(test, t)
     return scored.select("hour_bucket",
@@ -113,9 +133,10 @@ def risk_scores_rule(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 
-def feature_vectors(spark: SparkSession, root: str, label: str = DIRECTION_LABEL) -> DataFrame:
+def feature_vectors(spark: SparkSession, root: str, label: str = DIRECTION_LABEL,
+                    dataset: str | None = None) -> DataFrame:
     """The 28 features in model order, raw and divided by the training deviation."""
-    rows = split_dataset(hourly_risk_dataset(spark, root), label)
+    rows = split_dataset(load_dataset(spark, root, dataset), label)
     if not _has_rows(rows.where(F.col("split") == "train")):
         return spark.createDataFrame([], "hour_bucket timestamp, split string, "
                                          "features array<double>, scaled array<double>")
@@ -144,21 +165,24 @@ def classifier_predictions(dataset: DataFrame, label: str, kind: str, **override
     return fit_and_score(train, test, label, kind, **overrides)
 
 
-def direction_logistic_classifier(spark: SparkSession, root: str) -> DataFrame:
+def direction_logistic_classifier(spark: SparkSession, root: str,
+                                  dataset: str | None = None) -> DataFrame:
     """24-hour direction from L2 logistic regression on scaled features."""
-    return classifier_predictions(hourly_risk_dataset(spark, root), DIRECTION_LABEL,
+    return classifier_predictions(load_dataset(spark, root, dataset), DIRECTION_LABEL,
                                   "LogisticRegression")
 
 
-def spike_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
+def spike_forest_classifier(spark: SparkSession, root: str,
+                            dataset: str | None = None) -> DataFrame:
     """24-hour volatility spikes from an 80-tree random forest."""
-    return classifier_predictions(hourly_risk_dataset(spark, root), SPIKE_LABEL,
+    return classifier_predictions(load_dataset(spark, root, dataset), SPIKE_LABEL,
                                   "RandomForestClassifier")
 
 
-def spike_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+def spike_boosted_classifier(spark: SparkSession, root: str,
+                             dataset: str | None = None) -> DataFrame:
     """24-hour volatility spikes from boosted trees, the published spike model."""
-    return classifier_predictions(hourly_risk_dataset(spark, root), SPIKE_LABEL,
+    return classifier_predictions(load_dataset(spark, root, dataset), SPIKE_LABEL,
                                   "GBTClassifier")
 
 
@@ -198,9 +222,10 @@ def compare_classifiers(dataset: DataFrame, out_dir: str,
     return summary
 
 
-def hourly_classifier_comparison(spark: SparkSession, root: str) -> DataFrame:
+def hourly_classifier_comparison(spark: SparkSession, root: str,
+                                 dataset: str | None = None) -> DataFrame:
     """Summary of logistic regression, forest and boosted trees on both labels."""
-    return compare_classifiers(hourly_risk_dataset(spark, root),
+    return compare_classifiers(load_dataset(spark, root, dataset),
                                stage_folder(spark, "classifiers"))
 
 
@@ -234,15 +259,17 @@ def regressor_predictions(split: DataFrame, kind: str, **overrides) -> DataFrame
     return mdl.risk_scores(pred, t).select(*REGRESSION_COLUMNS)
 
 
-def volatility_forest_regressor(spark: SparkSession, root: str) -> DataFrame:
+def volatility_forest_regressor(spark: SparkSession, root: str,
+                                dataset: str | None = None) -> DataFrame:
     """Forward realized volatility from a 120-tree forest, with risk flags."""
-    return regressor_predictions(regressor_split(hourly_risk_dataset(spark, root)),
+    return regressor_predictions(regressor_split(load_dataset(spark, root, dataset)),
                                  "RandomForestRegressor")
 
 
-def volatility_boosted_regressor(spark: SparkSession, root: str) -> DataFrame:
+def volatility_boosted_regressor(spark: SparkSession, root: str,
+                                 dataset: str | None = None) -> DataFrame:
     """Forward realized volatility from boosted trees, with risk flags."""
-    return regressor_predictions(regressor_split(hourly_risk_dataset(spark, root)),
+    return regressor_predictions(regressor_split(load_dataset(spark, root, dataset)),
                                  "GBTRegressor")
 
 
@@ -274,9 +301,10 @@ def compare_regressors(dataset: DataFrame, out_dir: str,
     return summary
 
 
-def hourly_volatility_regressors(spark: SparkSession, root: str) -> DataFrame:
+def hourly_volatility_regressors(spark: SparkSession, root: str,
+                                 dataset: str | None = None) -> DataFrame:
     """Summary of the forest and boosted-tree volatility regressors."""
-    return compare_regressors(hourly_risk_dataset(spark, root),
+    return compare_regressors(load_dataset(spark, root, dataset),
                               stage_folder(spark, "regressors"))
 
 
@@ -305,17 +333,18 @@ def _publish(spark: SparkSession, rows: DataFrame, table: str, target: str | Non
     return rows if target.startswith("jdbc:") else spark.read.parquet(target)
 
 
-def spike_prediction_publish(spark: SparkSession, root: str,
-                             target: str | None = None) -> DataFrame:
+def spike_prediction_publish(spark: SparkSession, root: str, target: str | None = None,
+                             dataset: str | None = None) -> DataFrame:
     """Replace the spike prediction table with the boosted-tree predictions."""
-    rows = spike_predictions_table(spike_boosted_classifier(spark, root))
+    rows = spike_predictions_table(spike_boosted_classifier(spark, root, dataset))
     return _publish(spark, rows, "hourly_volatility_spike_predictions", target)
 
 
 def volatility_prediction_publish(spark: SparkSession, root: str, model: str = "GBTRegressor",
-                                  target: str | None = None) -> DataFrame:
+                                  target: str | None = None,
+                                  dataset: str | None = None) -> DataFrame:
     """Replace the volatility prediction table with one regressor's output."""
-    pred = regressor_predictions(regressor_split(hourly_risk_dataset(spark, root)), model)
+    pred = regressor_predictions(regressor_split(load_dataset(spark, root, dataset)), model)
     return _publish(spark, volatility_predictions_table(pred, model),
                     "hourly_realized_volatility_predictions", target)
 
@@ -342,12 +371,14 @@ def risk_panels(published: DataFrame) -> DataFrame:
         "predicted_high_risk", "actual_high_volatility").orderBy("time")
 
 
-def spike_panel_series(spark: SparkSession, root: str) -> DataFrame:
-    return spike_panels(spike_prediction_publish(spark, root))
+def spike_panel_series(spark: SparkSession, root: str,
+                       dataset: str | None = None) -> DataFrame:
+    return spike_panels(spike_prediction_publish(spark, root, dataset=dataset))
 
 
-def risk_panel_series(spark: SparkSession, root: str) -> DataFrame:
-    return risk_panels(volatility_prediction_publish(spark, root))
+def risk_panel_series(spark: SparkSession, root: str,
+                      dataset: str | None = None) -> DataFrame:
+    return risk_panels(volatility_prediction_publish(spark, root, dataset=dataset))
 
 
 def hourly_risk_end_to_end(spark: SparkSession, root: str, symbol: str = "BTCUSDT") -> DataFrame:

@@ -166,3 +166,14 @@ def test_regressors_find_a_planted_signal(spark, kind):
     pred = model.transform(test)
     m = mdl.regression_metrics(pred, "target", "prediction").first()
     assert m.r2 > 0.5 and m.rmse >= m.mae >= 0
+
+
+def test_model_jobs_read_a_stored_dataset(spark):
+    from chainpulse.plans.hourly import dataset_jobs
+
+    root = data_root("sf0.01")
+    stored = dataset_jobs.hourly_risk_dataset(spark, root)
+    path = stored.inputFiles()[0].rsplit("/", 1)[0]
+    built = jobs.spike_rule_confusion(spark, root).first()
+    reused = jobs.spike_rule_confusion(spark, "/nonexistent", dataset=path).first()
+    assert built == reused
