@@ -119,7 +119,8 @@ def crypto_group_rows(per_symbol: DataFrame) -> DataFrame:
             F.struct(F.lit("category").alias("kind"), F.col("category").alias("group_key")),
             F.struct(F.lit("quote").alias("kind"), F.col("quote").alias("group_key")),
         )).alias("g"))
-    grouped = keyed.groupBy(F.col("g.kind").alias("kind"), F.col("g.group_key").alias("group_key")).agg(
+    grouped = keyed.groupBy(F.col("g.kind").alias("kind"),
+                            F.col("g.group_key").alias("group_key")).agg(
         (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price"),
         F.avg("momentum").alias("avg_momentum"),
         F.count_distinct("symbol").cast("double").alias("symbols"))

@@ -198,13 +198,15 @@ def daily_metric_max(spark: SparkSession, root: str, symbol: str = "BTCUSDT",
 
 # ---------------------------------------------------------------- feeds
 
-def mini_ticker_parse(spark: SparkSession, root: str, watchlist: DataFrame | None = None) -> DataFrame:
+def mini_ticker_parse(spark: SparkSession, root: str,
+                      watchlist: DataFrame | None = None) -> DataFrame:
     """Crypto ticks from mini-ticker frames for the listed pairs (by default)."""
     wl = watchlist if watchlist is not None else crypto_pairs(spark, root)
     return fd.parse_mini_tickers(frames(spark, root), wl)
 
 
-def trade_frame_parse(spark: SparkSession, root: str, watchlist: DataFrame | None = None) -> DataFrame:
+def trade_frame_parse(spark: SparkSession, root: str,
+                      watchlist: DataFrame | None = None) -> DataFrame:
     """US stock trade ticks from stock frames for the listed stocks (by default)."""
     wl = watchlist if watchlist is not None else stock_sectors(spark, root)
     return fd.parse_trades(frames(spark, root), wl)

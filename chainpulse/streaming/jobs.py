@@ -58,7 +58,8 @@ def _run(writer, trigger_once: bool):
     return q
 
 
-def frame_ticks(batch: DataFrame, pairs: DataFrame, sectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def frame_ticks(batch: DataFrame, pairs: DataFrame,
+                sectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ticks of one batch of raw frames from all three feeds, with their
     arrival order (frame id, position), and the rejected quote frames."""
     crypto = fd.parse_mini_tickers(batch, pairs)
