@@ -74,19 +74,30 @@ def enrich_stocks(ticks: DataFrame, sectors: DataFrame) -> DataFrame:
             .drop("_s", "_listed"))
 
 
-def _latest(price: str = "avg_price", time: str = "window_start") -> Column:
-    """Price at the greatest time; among equal times the higher price."""
+def _latest(price: str = "avg_price", time: str = "window_start",
+            unique_times: bool = False) -> Column:
+    """Price at the greatest time; among equal times the higher price.
+
+    With ``unique_times`` (each symbol has at most one price per time, as in
+    the tick store, whose key includes the time) the ordering is the time
+    alone: a fixed-width buffer that Spark aggregates in a hash table instead
+    of sorting each task's rows.
+    """
+    if unique_times:
+        return F.max_by(F.col(price), F.col(time))
     return F.max_by(F.col(price), F.struct(F.col(time), F.col(price)))
 
 
 def symbol_metrics(ticks: DataFrame, by: Sequence[str] = ("symbol",),
-                   carry_sums: bool = False) -> DataFrame:
+                   carry_sums: bool = False, unique_times: bool = False) -> DataFrame:
     """Per symbol over non-NULL prices: mean, max, min, latest, range and
     momentum (latest minus mean). ``carry_sums`` keeps ``price_sum`` and
-    ``tick_count`` for tick-weighted group means."""
+    ``tick_count`` for tick-weighted group means; ``unique_times`` promises
+    one price per symbol and time (see ``_latest``)."""
     priced = ticks.where(F.col("avg_price").isNotNull())
     aggs = [F.avg("avg_price").alias("avg_price"), F.max("avg_price").alias("max_price"),
-            F.min("avg_price").alias("min_price"), _latest().alias("latest_price")]
+            F.min("avg_price").alias("min_price"),
+            _latest(unique_times=unique_times).alias("latest_price")]
     if carry_sums:
         aggs += [F.sum("avg_price").alias("price_sum"), F.count("avg_price").alias("tick_count")]
     out = priced.groupBy(*by).agg(*aggs)
@@ -150,17 +161,19 @@ CRYPTO_KEYS = ("symbol", "category", "quote")
 STOCK_KEYS = ("symbol", "sector")
 
 
-def crypto_group_metrics(enriched: DataFrame) -> DataFrame:
+def crypto_group_metrics(enriched: DataFrame, unique_times: bool = False) -> DataFrame:
     """Long rows ``(group_key, metric_type, metric_value)``: per category the
     tick-weighted mean price and the symbol-weighted mean momentum; per quote
     currency the number of distinct symbols."""
-    return crypto_group_rows(symbol_metrics(enriched, CRYPTO_KEYS, carry_sums=True))
+    return crypto_group_rows(symbol_metrics(enriched, CRYPTO_KEYS, carry_sums=True,
+                                            unique_times=unique_times))
 
 
-def sector_metrics(enriched: DataFrame) -> DataFrame:
+def sector_metrics(enriched: DataFrame, unique_times: bool = False) -> DataFrame:
     """Long rows per sector: tick-weighted mean price, symbol-weighted mean
     momentum and the number of distinct symbols."""
-    return sector_group_rows(symbol_metrics(enriched, STOCK_KEYS, carry_sums=True))
+    return sector_group_rows(symbol_metrics(enriched, STOCK_KEYS, carry_sums=True,
+                                            unique_times=unique_times))
 
 
 def tick_quality(window_ticks: DataFrame, meta: DataFrame) -> DataFrame:

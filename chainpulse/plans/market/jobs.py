@@ -27,6 +27,10 @@ from chainpulse.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The stored tick table is unique on (symbol, type, window_start) and every
+# snapshot reads one type, so a symbol has one price per time.
+UNIQUE_TIMES = True
+
 # The trailing window the jobs use unless told otherwise.
 LOOKBACK = "1 day"
 
@@ -84,28 +88,30 @@ def symbol_price_metrics(spark: SparkSession, root: str, asset_type: str = "cryp
                          as_of=None, lookback: str = LOOKBACK) -> DataFrame:
     """Per-symbol statistics, latest price and momentum over the window."""
     win, _ = window_ticks(spark, root, asset_type, as_of, lookback)
-    return tk.symbol_metrics(win)
+    return tk.symbol_metrics(win, unique_times=UNIQUE_TIMES)
 
 
 def snapshot_metric_rows(spark: SparkSession, root: str, asset_type: str = "crypto",
                          as_of=None, lookback: str = LOOKBACK) -> DataFrame:
     """One snapshot's per-symbol metrics as long metric-log rows."""
     win, at = window_ticks(spark, root, asset_type, as_of, lookback)
-    return tk.to_metric_rows(tk.symbol_metrics(win), "symbol", at)
+    return tk.to_metric_rows(tk.symbol_metrics(win, unique_times=UNIQUE_TIMES), "symbol", at)
 
 
 def crypto_group_metrics(spark: SparkSession, root: str, as_of=None,
                          lookback: str = LOOKBACK) -> DataFrame:
     """Category and quote-currency metrics of the window's crypto ticks."""
     win, _ = window_ticks(spark, root, "crypto", as_of, lookback)
-    return tk.crypto_group_metrics(tk.enrich_crypto(win, crypto_pairs(spark, root)))
+    return tk.crypto_group_metrics(tk.enrich_crypto(win, crypto_pairs(spark, root)),
+                                   unique_times=UNIQUE_TIMES)
 
 
 def sector_metrics(spark: SparkSession, root: str, as_of=None,
                    lookback: str = LOOKBACK) -> DataFrame:
     """Sector metrics of the window's US stock ticks."""
     win, _ = window_ticks(spark, root, "us_stock", as_of, lookback)
-    return tk.sector_metrics(tk.enrich_stocks(win, stock_sectors(spark, root)))
+    return tk.sector_metrics(tk.enrich_stocks(win, stock_sectors(spark, root)),
+                             unique_times=UNIQUE_TIMES)
 
 
 def tick_quality_counts(spark: SparkSession, root: str, as_of=None,
@@ -134,11 +140,13 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
     counts. An empty window appends nothing."""
     if asset_type == "crypto":
         enriched = tk.enrich_crypto(win, meta)
-        per_symbol = tk.symbol_metrics(enriched, tk.CRYPTO_KEYS, carry_sums=True).persist()
+        per_symbol = tk.symbol_metrics(enriched, tk.CRYPTO_KEYS, carry_sums=True,
+                                       unique_times=UNIQUE_TIMES).persist()
         groups = tk.crypto_group_rows(per_symbol)
     else:
         enriched = tk.enrich_stocks(win, meta)
-        per_symbol = tk.symbol_metrics(enriched, tk.STOCK_KEYS, carry_sums=True).persist()
+        per_symbol = tk.symbol_metrics(enriched, tk.STOCK_KEYS, carry_sums=True,
+                                       unique_times=UNIQUE_TIMES).persist()
         groups = tk.sector_group_rows(per_symbol)
     try:
         symbol_rows = tk.to_metric_rows(per_symbol, "symbol", as_of, key_name="key")

@@ -151,3 +151,9 @@ def test_replaying_a_batch_inserts_nothing(spark, tmp_path):
     store.insert_new(batch)
     again = sorted((r.symbol, r.avg_price) for r in store.read().collect())
     assert first == again == [("A", 1.0), ("B", 2.0)]
+
+
+def test_unique_time_path_matches_the_tie_aware_one(spark):
+    ticks = jobs.ticks(spark, data_root("sf0.01")).where("type = 'crypto'")
+    fast = tk.symbol_metrics(ticks, unique_times=True).toPandas()
+    assert_same_rows(tk.symbol_metrics(ticks), fast, ["symbol"], rel=0, abs_tol=0)
