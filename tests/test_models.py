@@ -177,3 +177,22 @@ def test_model_jobs_read_a_stored_dataset(spark):
     built = jobs.spike_rule_confusion(spark, root).first()
     reused = jobs.spike_rule_confusion(spark, "/nonexistent", dataset=path).first()
     assert built == reused
+
+
+def test_regressor_summary_is_exported_by_rmse(spark, tmp_path):
+    import csv
+
+    from chainpulse.plans.hourly import dataset_jobs
+
+    dataset = dataset_jobs.hourly_risk_dataset(spark, data_root("sf0.01"))
+    out = str(tmp_path / "regressors")
+    summary = jobs.compare_regressors(dataset, out).toPandas()
+    assert set(summary["model"]) == {"RandomForestRegressor", "GBTRegressor"}
+    assert (summary["feature_count"] == 28).all()
+    assert ((summary["rmse"] >= summary["mae"]) & (summary["mae"] >= 0)).all()
+    part = next((tmp_path / "regressors" / "regressor_summary").glob("part-*.csv"))
+    rows = list(csv.DictReader(part.open()))
+    rmses = [float(r["rmse"]) for r in rows]
+    assert rmses == sorted(rmses) and len(rows) == 2
+    preds = spark.read.parquet(f"{out}/predictions/GBTRegressor")
+    assert preds.count() == summary["test_rows"].iloc[0]
