@@ -196,3 +196,23 @@ def test_regressor_summary_is_exported_by_rmse(spark, tmp_path):
     assert rmses == sorted(rmses) and len(rows) == 2
     preds = spark.read.parquet(f"{out}/predictions/GBTRegressor")
     assert preds.count() == summary["test_rows"].iloc[0]
+
+
+def test_classifier_summary_is_consistent(spark, tmp_path):
+    import csv
+
+    from chainpulse.plans.hourly import dataset_jobs
+
+    dataset = dataset_jobs.hourly_risk_dataset(spark, data_root("sf0.01"))
+    out = str(tmp_path / "classifiers")
+    summary = jobs.compare_classifiers(dataset, out).toPandas()
+    assert len(summary) == 6
+    assert (summary[["tp", "fp", "tn", "fn"]].sum(axis=1) == summary["test_rows"]).all()
+    assert (summary["feature_count"] == 28).all()
+    part = next((tmp_path / "classifiers" / "classifier_summary").glob("part-*.csv"))
+    rows = list(csv.DictReader(part.open()))
+    labels = [r["label"] for r in rows]
+    assert labels == sorted(labels) and len(rows) == 6
+    for label in set(labels):
+        aucs = [float(r["auc"]) for r in rows if r["label"] == label and r["auc"]]
+        assert aucs == sorted(aucs, reverse=True)
