@@ -53,13 +53,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.expr("aggregate(places, struct(0L AS n, -3L AS before), (a, i) -> "
                      "struct(a.n + least(3L, i - a.before) AS n, i AS before), a -> a.n)")
     size = lambda c: F.size(c).cast("long")
-    return repeated.select(
-        "row",
+    # Generated columns are computed once: a later filter on them can't be moved
+    # below the steps above, where it would repeat those for every word.
+    return repeated.select("row", F.inline(F.array(F.struct(
         size("words").alias("n_words"),
         "word_chars",
         (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (size("lines") - size(F.array_distinct("lines"))).alias("n_dup_lines"),
-        covered.alias("n_repeat_words"))
+        covered.alias("n_repeat_words")))))
 
 
 def base_failed() -> Column:
@@ -90,8 +91,8 @@ def judge(measured: DataFrame, host: str = "source", limit: float = MAX_HOST_FAI
     """Add ``base_failed``, ``host_rate`` and ``kept`` to measured rows."""
     judged = measured.withColumns({"base_failed": base_failed(), "host": F.col(f"row.{host}")})
     verdicts = host_verdicts(judged.select("host", F.col("base_failed").alias("failed")), limit)
-    same = judged["host"].eqNullSafe(verdicts["host"])
-    return (judged.join(verdicts, same, "left").drop("host")
+    verdicts = verdicts.withColumnRenamed("host", "of_host")
+    return (judged.join(verdicts, F.col("host").eqNullSafe(F.col("of_host")), "left").drop("host", "of_host")
             .withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected")))
 
 
