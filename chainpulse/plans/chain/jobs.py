@@ -119,10 +119,10 @@ def mirror_transactions(tx: DataFrame, dst: str, chain: str, start: str | dt.dat
                         days: int) -> None:
     """Copy the landing days ``[start, start + days)`` to ``chain=/s3_date=``
     folders under ``dst``, replacing only those days' folders."""
-    first = F.to_date(F.lit(str(start)))
-    landed = F.to_date("date")
-    rows = (tx.where((landed >= first) & (landed < F.date_add(first, days)))
-            .withColumns({"chain": F.lit(chain), "s3_date": landed}))
+    first = dt.date.fromisoformat(str(start))
+    until = first + dt.timedelta(days=days)
+    rows = (tx.where((F.col("date") >= first.isoformat()) & (F.col("date") < until.isoformat()))
+            .withColumns({"chain": F.lit(chain), "s3_date": F.to_date("date")}))
     write_partitions(rows, dst, ["chain", "s3_date"], spread_by=["hash"])
 
 
@@ -131,10 +131,14 @@ def transaction_mirror(spark: SparkSession, root: str, start: str | None = None,
                        dst: str | None = None) -> DataFrame:
     """Mirror a landing-date range into the chain/date layout and read it back.
 
-    Without ``start`` and ``days`` the whole landed span is mirrored.
+    ``days`` is 7 unless given. Without ``start`` the whole landed span is mirrored.
     """
     tx = transactions(spark, root)
-    if start is None or days is None:
+    if start is not None:
+        days = MIRROR_DAYS if days is None else days
+    elif days is not None:
+        raise ValueError("days needs a start")
+    else:
         bounds = tx.agg(F.min(F.to_date("date")), F.max(F.to_date("date"))).first()
         if bounds[0] is None:
             empty = tx.withColumns({"chain": F.lit(chain), "s3_date": F.to_date("date")})
@@ -151,5 +155,6 @@ def transaction_mirror(spark: SparkSession, root: str, start: str | None = None,
     return mirrored.select(*lead, *[c for c in mirrored.columns if c not in lead])
 
 
+MIRROR_DAYS = 7
 MIRROR_COLUMNS = ["hash", "block_number", "block_timestamp", "size", "fee", "input_value",
                   "output_value", "chain", "s3_date"]

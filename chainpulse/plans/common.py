@@ -3,6 +3,8 @@ nothing but type fixes, so a job's work grows with the tables it is given."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,21 @@ TX_USED = ("hash", "block_number", "block_timestamp", "date", "size", "fee",
 
 def transactions(spark: SparkSession, root: str, start: str | None = None,
                  days: int | None = None) -> DataFrame:
-    """Landed transactions, optionally only the landing days ``[start, start + days)``.
+    """Landed transactions, optionally only the landing days ``[start, start + days)``
+    or, without ``days``, all from ``start`` on.
 
-    The day filter is on the landing column, so Parquet statistics (or the
-    directory layout of a partitioned copy) skip the other days.
+    The landing column holds ISO dates as text and is compared as such, so
+    Parquet statistics (or the directories of a partitioned copy) skip the
+    other days.
     """
     tx = read_table(spark, root, "btc_tx")
-    if start is not None and days is not None:
-        first = F.to_date(F.lit(start))
-        landed = F.to_date("date")
-        tx = tx.where((landed >= first) & (landed < F.date_add(first, days)))
+    if days is not None and start is None:
+        raise ValueError("days needs a start")
+    if start is not None:
+        first = dt.date.fromisoformat(str(start))
+        tx = tx.where(F.col("date") >= first.isoformat())
+        if days is not None:
+            tx = tx.where(F.col("date") < (first + dt.timedelta(days=days)).isoformat())
     return tx
 
 

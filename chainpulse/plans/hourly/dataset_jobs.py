@@ -131,7 +131,9 @@ def build_dataset(labelled: DataFrame, q: float = 0.75, relative_error: float =
 def hourly_risk_dataset(spark: SparkSession, root: str, symbol: str = "BTCUSDT",
                         path: str | None = None) -> DataFrame:
     """Build, store and profile the labelled hourly risk dataset."""
-    data = build_dataset(labelled_series(spark, root, symbol))
+    # Stored first, because the threshold and the rows both read it.
+    labelled = write_stage(labelled_series(spark, root, symbol), f"{stage_folder(spark, 'dataset')}/labelled")
+    data = build_dataset(labelled)
     stored = write_stage(data, path or f"{stage_folder(spark, 'dataset')}/hourly_dataset")
     profile = series_profile_of(stored).first()
     log.info("dataset: %s rows, %s to %s, direction rate %s, spike rate %s", *profile)

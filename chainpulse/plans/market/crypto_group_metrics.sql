@@ -9,7 +9,7 @@ WITH enriched AS (
     coalesce(m.category, CASE WHEN suffix(t.symbol, 'USDT') OR suffix(t.symbol, 'BTC') OR suffix(t.symbol, 'ETH')
                               THEN 'other' ELSE 'unknown' END) AS category
   FROM price_ticks t LEFT JOIN crypto_pairs m ON m.symbol = t.symbol
-  WHERE t.type = 'crypto' AND t.avg_price IS NOT NULL AND t.window_start >= (SELECT max(window_start) FROM price_ticks) - INTERVAL 1 DAY
+  WHERE t.type = 'crypto' AND t.avg_price IS NOT NULL AND t.window_start >= (SELECT max(window_start) FROM price_ticks) - INTERVAL 1 HOUR
 ),
 sym AS (
   SELECT symbol, category, quote,

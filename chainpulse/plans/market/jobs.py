@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 UNIQUE_TIMES = True
 
 # The trailing window the jobs use unless told otherwise.
-LOOKBACK = "1 day"
+LOOKBACK = "1 hour"
 
 Snapshot = namedtuple("Snapshot", "appended top_movers top_volatile quality")
 
@@ -153,8 +153,10 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
         group_rows = groups.select(tk.as_time(as_of).alias("summary_time"),
                                    F.col("group_key").alias("key"), "metric_type",
                                    F.col("metric_value").cast("double").alias("metric_value"))
-        append_metrics(symbol_rows, f"{log_dir}/symbol_metrics")
-        append_metrics(group_rows, f"{log_dir}/group_metrics")
+        # One stamp for both logs tells this run's rows from those of earlier runs.
+        written_at = F.lit(dt.datetime.now(dt.timezone.utc))
+        append_metrics(symbol_rows.withColumn("created_at", written_at), f"{log_dir}/symbol_metrics")
+        append_metrics(group_rows.withColumn("created_at", written_at), f"{log_dir}/group_metrics")
         movers = tk.top_movers(per_symbol, k).collect()
         volatile = tk.top_volatile(per_symbol, k).collect()
     finally:
@@ -164,7 +166,7 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
     logs = (spark.read.parquet(f"{log_dir}/symbol_metrics").withColumn("log", F.lit("symbol"))
             .unionByName(spark.read.parquet(f"{log_dir}/group_metrics")
                          .withColumn("log", F.lit("group"))))
-    appended = logs.where(F.col("summary_time") == tk.as_time(as_of)).select(
+    appended = logs.where(F.col("created_at") == written_at).select(
         "summary_time", "key", "log", "metric_type", "metric_value")
     return Snapshot(appended, movers, volatile, quality)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainpulse.schemas import BLOCK_SCHEMA, KLINE_FIELDS, KLINE_TEXT_SCHEMA, require_columns
+from chainpulse.schemas import BLOCK_SCHEMA, KLINE_FIELDS, KLINE_TEXT_SCHEMA, conform, require_columns
 from chainpulse.session import use_utc
 
 
@@ -47,9 +47,9 @@ def read_stage(spark: SparkSession, path: str, required: Sequence[str] = ()) ->
 
 
 def read_blocks_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The block CSV (with header) with declared column types."""
+    """The block CSV with declared column types; its header says which column is which."""
     use_utc(spark)
-    return spark.read.option("header", True).schema(BLOCK_SCHEMA).csv(path)
+    return conform(spark.read.option("header", True).csv(path), BLOCK_SCHEMA)
 
 
 def read_kline_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -78,10 +78,7 @@ def _unzip_first_csv(batches):
     for pdf in batches:
         rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-            except zipfile.BadZipFile:
-                continue
+            archive = zipfile.ZipFile(io.BytesIO(content))
             members = [n for n in archive.namelist() if n.lower().endswith(".csv")]
             if not members:
                 continue
@@ -102,7 +99,8 @@ def read_kline_archives(spark: SparkSession, root: str, symbol: str, interval: s
 
     The archives are listed by name, so absent months are skipped. Each
     archive is opened on an executor and its first CSV member is split into
-    the 12 text columns; archives without a CSV give no rows.
+    the 12 text columns; archives without a CSV give no rows, and a damaged
+    archive fails the job.
     """
     base = f"{root.rstrip('/')}/{symbol}/{interval}"
     wanted = {f"{n}.zip" for n in archive_names(symbol, interval, start_month, end_month)}

@@ -34,13 +34,16 @@ def read_file_stream(spark: SparkSession, path: str, schema: T.StructType | None
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Table ``name`` of a table folder as a stream: the folder is watched
-    and only files named ``name.parquet`` (or ``name.parquet/part-*``) are read."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Table ``name`` of a table folder as a stream, be it one file or a folder
+    of part files; parts that land later are picked up by later micro-batches.
+
+    The path is given as a pattern because a stream takes a single file only so.
+    """
+    base = f"{root.rstrip('/')}/{name}"
+    reader = spark.readStream.schema(spark.read.parquet(f"{base}.parquet").schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{base}.parque[t]")
 
 
 def read_topic_stream(spark: SparkSession, servers: str, topic: str = "stock_data") -> DataFrame:
@@ -98,8 +101,9 @@ def publish_quotes(ticks: DataFrame, sink: str, checkpoint: str, indices: DataFr
     """Publish quote-bus messages of a tick stream, without keys.
 
     With ``servers`` the messages go to topic ``sink``; otherwise ``sink`` is
-    a folder of JSON files holding symbol, time and message. Both sinks, with
-    the checkpoint, publish each row exactly once across restarts.
+    a folder of JSON files holding symbol, time and message. With the
+    checkpoint the folder gets each row exactly once across restarts; a topic
+    gets each row at least once, so its readers must bear repeats.
     """
     encoded = fd.encode_quotes(ticks, indices)
     if servers:
