@@ -34,7 +34,9 @@ from chainpulse.llm.words import shingle_hashes
 # Size of the table of frequent n-grams. It only arranges them: any order finds the same links.
 FREQUENT = 1 << 16
 COUNTED_AT_ONCE = 1 << 21
-MOST_SHARED = 8
+MOST_SHARED = 16
+# Other texts that an n-gram outside the table is expected in.
+RARE_OTHERS = 0.3
 # What it costs to compare a pair in full, in index rows.
 COMPARE_COST = 20
 
@@ -67,10 +69,10 @@ def frequent_ngrams(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray,
 def choose_prefix(ngrams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
     """A set's prefix in the common order, and how many of its n-grams a partner must share."""
     known, counts = frequent
-    others = np.zeros(len(ngrams), np.int64)
+    others = np.full(len(ngrams), RARE_OTHERS)
     if len(known):
         at = np.searchsorted(known, ngrams).clip(max=len(known) - 1)
-        others = np.where(known[at] == ngrams, counts[at], 0)
+        others = np.where(known[at] == ngrams, counts[at], RARE_OTHERS)
     order = np.argsort(others, kind="stable")  # equal counts stay in the order of their hashes
     need = -(-percent * len(ngrams) // 100)
     shared = np.arange(1, min(MOST_SHARED, need) + 1)
@@ -158,29 +160,38 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     similarity of ``percent`` hundredths or more.
     """
     sets = stored(prefixes(docs, doc_id, text, width, percent), "ngram-prefixes")
-    nodes = sets.where("same IS NOT NULL").groupBy("same").agg(F.min(F.struct("doc_id", "n", "demand", "prefix")).alias("node"))
-    index = stored(nodes.select("node.doc_id", "node.n", "node.demand", F.posexplode("node.prefix").alias("place", "ngram")),
-                   "ngram-index")
-
-    def shared(a: DataFrame, b: DataFrame, extra: Column) -> DataFrame:
-        """Pairs that have enough prefix n-grams in common."""
-        return (a.alias("a").join(b.alias("b"), "ngram").where(extra & may_link("a", "b", percent))
+    nodes = stored(sets.where("same IS NOT NULL").groupBy("same").agg(
+        F.min(F.struct("doc_id", "n", "demand", "prefix")).alias("node")).select("same", "node.*"), "ngram-nodes")
+    # Most n-grams stand in one text only and can't link anything.
+    common = (nodes.select(F.explode("prefix").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("k"))
+              .where("k > 1").select("ngram"))
+    index = stored(nodes.select("doc_id", "n", "demand", F.posexplode("prefix").alias("place", "ngram"))
+                   .join(common, "ngram"), "ngram-index")
+
+    def shared(a: DataFrame, b: DataFrame, extra: str) -> DataFrame:
+        """Pairs that have enough prefix n-grams in common, and how many."""
+        return (a.alias("a").join(b.alias("b"), "ngram").where(F.expr(extra) & may_link("a", "b", percent))
                 .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
                 .agg(F.count("*").alias("n"), F.min(F.least("a.demand", "b.demand")).alias("demand"))
-                .where("n >= demand").select("a", "b"))
-
-    centres = (index.groupBy("ngram").agg(F.min(F.struct("place", "doc_id", "n", "demand")).alias("c"), F.count("*").alias("k"))
-               .where("k > 1").select("ngram", "c.*"))
+                .where("n >= demand"))
+
+    centres = (index.groupBy("ngram").agg(F.min(F.struct("place", "doc_id", "n", "demand")).alias("c"))
+               .select("ngram", "c.*"))
+    # Two centres a text are enough here: what they miss is an open pair below.
+    near = (shared(centres, index, "a.doc_id != b.doc_id").groupBy("b")
+            .agg(F.min("a").alias("first"), F.max_by("a", "n").alias("closest"))
+            .select(F.explode(F.array_distinct(F.array("first", "closest"))).alias("a"), "b"))
     options = docs, doc_id, text, width, percent
-    links = stored(compare(stored(shared(centres, index, F.expr("a.doc_id != b.doc_id")), "centre-pairs"), *options), "centre-links")
+    links = stored(compare(stored(near, "centre-pairs"), *options), "centre-links")
     known = components(links)
     placed = index.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     open_ngrams = placed.groupBy("ngram").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
     placed = stored(placed.join(open_ngrams.select("ngram"), "ngram"), "open-ngrams")
-    pairs = stored(shared(placed, placed, F.expr("a.doc_id < b.doc_id AND a.component_id != b.component_id")), "open-pairs")
+    pairs = stored(shared(placed, placed, "a.doc_id < b.doc_id AND a.component_id != b.component_id")
+                   .select("a", "b"), "open-pairs")
     if not pairs.isEmpty():
         known = components(links.union(compare(pairs, *options)))
-    of_set = nodes.select("same", F.col("node.doc_id").alias("first")).join(
+    of_set = nodes.select("same", F.col("doc_id").alias("first")).join(
         known.withColumnRenamed("doc_id", "first"), "first", "left")
     return (sets.select("doc_id", F.col("n").alias("n_shingles"), "same").join(of_set, "same", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "first", "doc_id").alias("component_id")))
