@@ -135,8 +135,8 @@ class SkipChain:
         self.unseen = np.log(np.array([0.02] * len(KINDS) + [0.92]))
         joint = np.array([table("chain", a) for a in range(labels)])
         share = joint / joint.sum()
-        # How much likelier two labels meet than by chance.
-        self.chain = np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-2, 2)
+        # How much likelier two labels meet than by chance; neighbours are weak evidence.
+        self.chain = np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-0.5, 0.5)
         agree, differ = counts["skip", True] + 1, counts["skip", False] + 1
         self.skip = np.where(np.eye(labels, dtype=bool), np.log(labels * agree / differ), 0.0)
 

@@ -90,7 +90,7 @@ def test_benchmark_passages_are_found_and_cut(spark, documents, monkeypatch):
 
 def test_personal_data_and_its_second_mention(documents):
     text = "Call +1 (974) 555-3436 or (974) 555-3436, card 4111 1111 1111 1111 not 4111 1111 1111 1112, 10.0.0.1 not 10.0.0.999"
-    docs = documents(*ODD, text, *["+1 (974) 555-3436, 10.2.3.4, again +1 (974) 555-3436"] * 30)
+    docs = documents(*ODD, text, *["12 calls to +1 (974) 555-3436, 7 from 10.2.3.4, 3 again to +1 (974) 555-3436 on day 9"] * 30)
     rows = {r.row.doc_id: r for r in pii.find_personal_data(docs).collect()}
     assert [s.split(":")[0] for s in rows[9].base] == ["phone", "card", "ip"]
     assert len(rows[9].spans) == 4 and "555" not in rows[9].masked and "1112" in rows[9].masked
