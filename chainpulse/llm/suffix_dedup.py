@@ -30,6 +30,8 @@ from chainpulse.llm.words import ODD, mixed, powers
 LENGTH = 50
 GRAM = 16
 VALUES = mixed(np.arange(256, dtype=np.uint64) + np.uint64(ODD))
+# Pieces of text sorted at a time; those with one mark stay together.
+PIECES = 20_000
 STEPS = (0, 8, 16, 24, 32, 40, LENGTH - 8)
 
 
@@ -102,6 +104,11 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         if not held:
             return
         table = pa.Table.from_batches(held)
+        part = table.column("mark").to_numpy() % (len(table) // PIECES + 1)
+        for k in range(len(table) // PIECES + 1):
+            yield sort_part(table.filter(pa.array(part == k)))
+
+    def sort_part(table: pa.Table) -> pa.RecordBatch:
         pieces = table.column("piece").to_pylist()
         sizes = np.array([len(p) for p in pieces], np.int64)
         begin = np.cumsum(sizes) - sizes
@@ -109,12 +116,12 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         piece = np.repeat(np.arange(len(pieces)), counts)
         inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
         ids = table.column("doc_id").to_numpy()
-        hit = repeated_starts(np.frombuffer(b"".join(pieces), np.uint8), begin[piece] + inside, ids[piece])
+        hit = repeated_starts(np.frombuffer(b"".join(pieces) + bytes(8), np.uint8), begin[piece] + inside, ids[piece])
         doc, at = ids[piece[hit]], table.column("at").to_numpy()[piece[hit]] + inside[hit]
         apart = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)][:len(doc)])
         last = np.r_[apart[1:], len(doc)][:len(apart)] - 1
-        yield pa.RecordBatch.from_arrays([pa.array(doc[apart]), pa.array(at[apart]), pa.array(at[last] + LENGTH)],
-                                         ["doc_id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(doc[apart]), pa.array(at[apart]), pa.array(at[last] + LENGTH)],
+                                          ["doc_id", "start", "end"])
 
     marked = texts.mapInArrow(mark, "mark long, doc_id long")
     shared = marked.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x != y").select("mark")
