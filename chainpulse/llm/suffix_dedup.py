@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,24 +56,31 @@ def runs(low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[:-1], edges[1:]
 
 
+def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Parts of an array, which may overlap, laid end to end."""
+    ends = np.cumsum(sizes)
+    return data[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings starting at ``starts`` also start in an earlier document."""
     word = np.zeros(len(data) - 7, np.uint64)
     for k in range(8):
         word = word << np.uint64(8) | data[k:k + len(word)]
-    left, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    left, group, earliest = np.arange(len(starts)), np.zeros(len(starts), np.int64), docs
     for step in STEPS:
+        if not len(left):
+            return left
         key = word[starts[left] + step]
-        order = np.lexsort((docs[left], key, group))
+        order = np.lexsort((key, group))
         left, key, group = left[order], key[order], group[order]
-        new = np.r_[True, (key[1:] != key[:-1]) | (group[1:] != group[:-1])][:len(left)]
-        first = np.flatnonzero(new)
+        first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (group[1:] != group[:-1])])
         sizes = np.diff(np.r_[first, len(left)])
-        earliest, latest = docs[left[first]], docs[left[first + sizes - 1]]
-        together = np.repeat(earliest != latest, sizes)
-        group, earliest = np.repeat(np.arange(len(first)), sizes)[together], np.repeat(earliest, sizes)[together]
+        lowest, highest = (f.reduceat(docs[left], first) for f in (np.minimum, np.maximum))
+        together = np.repeat(lowest != highest, sizes)
+        group, earliest = np.repeat(np.arange(len(first)), sizes)[together], np.repeat(lowest, sizes)[together]
         left = left[together]
-    return np.sort(left[docs[left] > earliest]) if len(left) else left
+    return np.sort(left[docs[left] > earliest])
 
 
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -87,16 +95,20 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
-            rows = []
-            for doc, value, shared in zip(*(batch.column(c) for c in ("doc_id", "text", "marks"))):
-                raw = value.as_py().encode()
-                low = marks(np.frombuffer(raw, np.uint8))
+            found = []
+            for value, shared in zip(batch.column("text"), batch.column("marks")):
+                data = np.frombuffer(value.as_py().encode(), np.uint8)
+                low = marks(data)
                 starts, ends = runs(low)
                 wanted = np.isin(low[starts].view(np.int64), shared.values.to_numpy())
-                rows += [(int(low[a].view(np.int64)), doc.as_py(), a, raw[a:b + LENGTH - 1])
-                         for a, b in zip(starts[wanted].tolist(), ends[wanted].tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["mark", "doc_id", "at", "piece"])
+                starts, sizes = starts[wanted], (ends - starts)[wanted] + LENGTH - 1
+                found.append((low[starts].view(np.int64), starts, sizes, slices(data, starts, sizes)))
+            mark, at, sizes, pieces = map(np.concatenate, zip(*found))
+            offsets = np.cumsum(np.r_[0, sizes]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(mark), pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])), pa.array(at),
+                pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])],
+                ["mark", "doc_id", "at", "piece"])
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # All pieces with one mark are in this task.
@@ -109,19 +121,36 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             yield sort_part(table.filter(pa.array(part == k)))
 
     def sort_part(table: pa.Table) -> pa.RecordBatch:
-        pieces = table.column("piece").to_pylist()
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        begin = np.cumsum(sizes) - sizes
-        counts = sizes - LENGTH + 1
-        piece = np.repeat(np.arange(len(pieces)), counts)
+        coded = table.column("piece").combine_chunks().dictionary_encode()
+        code, pieces = coded.indices.to_numpy(), coded.dictionary
+        mark, ids, at = (table.column(c).to_numpy() for c in ("mark", "doc_id", "at"))
+        sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+        holder, mark_of = np.full(len(pieces), np.iinfo(np.int64).max), np.zeros(len(pieces), np.int64)
+        np.minimum.at(holder, code, ids)
+        mark_of[code] = mark
+        # A piece that an earlier document holds too goes as a whole.
+        copies = ids > holder[code]
+        # Only different pieces with one mark are left to sort, once each.
+        _, group, alike = np.unique(mark_of, return_inverse=True, return_counts=True)
+        mixed_up = np.flatnonzero(alike[group] > 1)
+        data = np.frombuffer(b"".join(pieces.take(pa.array(mixed_up)).to_pylist()) + bytes(8), np.uint8)
+        begin = np.cumsum(sizes[mixed_up]) - sizes[mixed_up]
+        counts = sizes[mixed_up] - LENGTH + 1
+        piece = np.repeat(np.arange(len(mixed_up)), counts)
         inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        ids = table.column("doc_id").to_numpy()
-        hit = repeated_starts(np.frombuffer(b"".join(pieces) + bytes(8), np.uint8), begin[piece] + inside, ids[piece])
-        doc, at = ids[piece[hit]], table.column("at").to_numpy()[piece[hit]] + inside[hit]
-        apart = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)][:len(doc)])
-        last = np.r_[apart[1:], len(doc)][:len(apart)] - 1
-        return pa.RecordBatch.from_arrays([pa.array(doc[apart]), pa.array(at[apart]), pa.array(at[last] + LENGTH)],
-                                          ["doc_id", "start", "end"])
+        hit = repeated_starts(data, begin[piece] + inside, holder[mixed_up][piece])
+        piece, inside = mixed_up[piece[hit]], inside[hit]
+        apart = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1)][:len(piece)])
+        last = np.r_[apart[1:], len(piece)][:len(apart)] - 1
+        # What was found in a piece holds wherever its first document has it.
+        own = np.flatnonzero(~copies)
+        own = own[np.argsort(code[own], kind="stable")]
+        low, high = (np.searchsorted(code[own], piece[apart], side) for side in ("left", "right"))
+        rows = slices(own, low, high - low)
+        start, end = (np.repeat(x, high - low) for x in (inside[apart], inside[last] + LENGTH))
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.r_[ids[copies], ids[rows]]), pa.array(np.r_[at[copies], at[rows] + start]),
+            pa.array(np.r_[at[copies] + sizes[code[copies]], at[rows] + end])], ["doc_id", "start", "end"])
 
     marked = texts.mapInArrow(mark, "mark long, doc_id long")
     shared = marked.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x != y").select("mark")

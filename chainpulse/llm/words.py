@@ -7,6 +7,8 @@ the work is a few array operations however many words there are.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 ODD = 0x9E3779B97F4A7C15
@@ -16,12 +18,21 @@ IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to n - 1, modulo 2 to the 64."""
-    out = np.ones(1, np.uint64)
+    out = first_powers(base)
     while len(out) < n:
         out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
     return out[:n]
 
 
+@lru_cache(maxsize=4)
+def first_powers(base: int) -> np.ndarray:
+    """Enough powers for most texts, kept from one text to the next."""
+    out = np.ones(1, np.uint64)
+    while len(out) < 1 << 15:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), 1 << 64))])
+    return out
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread differences in any bit over all bits."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
