@@ -22,6 +22,7 @@ from chainpulse.plans.common import (
     stock_sectors,
     ticks,
 )
+from chainpulse.plans.hourly.dataset_jobs import candles
 from chainpulse.sinks import TickStore, append_metrics
 from chainpulse.sources.tables import read_table
 
@@ -206,6 +207,30 @@ def daily_metric_max(spark: SparkSession, root: str, symbol: str = "BTCUSDT",
     return tk.daily_metric(metric_log(spark, root), symbol, metric)
 
 
+def tick_candle_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored crypto ticks against exchange candles, per symbol and hour: hours
+    that only one side has, and ticks priced outside their candle's range.
+
+    Equal prices of an hour are counted together before they meet the candles.
+    """
+    bars = candles(spark, root).select("symbol", "hour_bucket", F.lit(True).alias("has_candle"),
+                                       F.col("low").alias("candle_low"), F.col("high").alias("candle_high"))
+    priced = ticks(spark, root).where("type = 'crypto' AND avg_price IS NOT NULL")
+    prices = (priced.join(bars.select("symbol").distinct(), "symbol", "left_semi")
+              .groupBy("symbol", F.date_trunc("hour", "window_start").alias("hour_bucket"), "avg_price")
+              .agg(F.count(F.lit(1)).alias("n")))
+    outside = F.expr("avg_price < candle_low OR avg_price > candle_high")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    hours = prices.join(bars, ["symbol", "hour_bucket"], "full").groupBy(
+        "symbol", "hour_bucket", "has_candle", "candle_low", "candle_high").agg(
+        total(F.col("n")).alias("tick_count"), F.min("avg_price").alias("tick_low"),
+        F.max("avg_price").alias("tick_high"), total(F.when(outside, F.col("n"))).alias("outside"))
+    return hours.select(
+        "symbol", "hour_bucket", F.coalesce("has_candle", F.lit(False)).alias("has_candle"), "tick_count",
+        "tick_low", "tick_high", "candle_low", "candle_high",
+        F.expr("CASE WHEN candle_low IS NOT NULL AND candle_high IS NOT NULL THEN outside END").alias("outside_count"))
+
+
 # ---------------------------------------------------------------- feeds
 
 def mini_ticker_parse(spark: SparkSession, root: str,

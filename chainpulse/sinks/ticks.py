@@ -50,24 +50,15 @@ def _as_ticks(df: DataFrame) -> DataFrame:
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in TICK_SCHEMA.fields])
 
 
-# Beyond this many separate days the day ranges are merged into one span, so
-# the pushed-down predicate stays small; the join still matches exact keys.
-MAX_DAY_RANGES = 64
-
-
 def _on_days(ts, days: list[dt.date]):
-    """``ts`` falls on one of ``days`` (UTC), as range predicates Parquet can use."""
-    days = sorted(set(days))
-    if len(days) > MAX_DAY_RANGES:
-        days = [days[0], days[-1]]
-        lo = dt.datetime.combine(days[0], dt.time())
-        hi = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-        return (ts >= F.lit(lo)) & (ts < F.lit(hi))
-    cond = None
-    for d in days:
-        lo = dt.datetime.combine(d, dt.time())
-        one = (ts >= F.lit(lo)) & (ts < F.lit(lo + dt.timedelta(days=1)))
-        cond = one if cond is None else cond | one
+    """``ts`` falls on one of ``days`` (UTC): one range, which Parquet can use,
+    for each unbroken run of days."""
+    day, cond = dt.timedelta(days=1), F.lit(False)
+    held = set(days)
+    ends = (d + day for d in sorted(held) if d + day not in held)
+    for start, end in zip((d for d in sorted(held) if d - day not in held), ends):
+        lo, hi = (dt.datetime.combine(d, dt.time()) for d in (start, end))
+        cond = cond | (ts >= F.lit(lo)) & (ts < F.lit(hi))
     return cond
 
 
