@@ -4,13 +4,15 @@ Patterns with checks (part ranges, digit counts, Luhn sums) find whole e-mail
 addresses, IP addresses, card and phone numbers. What they miss is the second
 mention: a phone number without its country code, an address without its
 domain. A conditional random field over the tokens with digits or ``@`` finds
-those. Neighbouring tokens share a potential, and so do distant tokens with the
-same key (trailing digits or name); found entities are fixed, and loopy belief
-propagation carries their labels along the skip edges of each document. Tokens
-that a check has refused, such as a card number with a wrong sum, stay out.
+those. Neighbouring tokens share a potential, and a skip edge joins each token
+to the found entity with its key (trailing digits or name). Found entities are
+fixed, so a skip edge only adds evidence to its other end, and one pass in each
+direction gives exact label shares however many mentions there are. Tokens that
+a check has refused, such as a card number with a wrong sum, stay out.
 
 The potentials are fitted to a bounded sample of texts, ``SAMPLE`` rows, whose
-labels are the patterns' own findings.
+labels are the patterns' own findings. A token that shares a found entity's key
+is not counted as other text: the patterns have missed it.
 
 Odd rows: a null text is read as an empty one and has no spans; repeated rows
 are read one by one; an empty table gives no rows.
@@ -33,8 +35,9 @@ from chainpulse.llm.common import documents, small_batches
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
 SAMPLE = 5_000
-ROUNDS = 20
 MIN_KEY = 7
+# The least share of a label in a shape: patterns that miss a shape don't rule it out.
+LEAST = 0.02
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -100,8 +103,9 @@ def shape_of(token: str) -> str:
     return f"{min(sum(map(str.isdigit, token)), 20)}{'a' * any(map(str.isalpha, token))}{signs}"
 
 
-def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Span], list, list]:
-    """The nodes of a document (found spans, then free tokens), and its chain and skip edges."""
+def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Span], dict[int, int]]:
+    """The nodes of a document in order, found spans and free tokens, and its
+    skip edges: from a node to the first found one with the same key."""
     taken = sorted([*spans, *refused])
     nodes, k = list(spans), 0
     for m in TOKEN.finditer(text):
@@ -113,72 +117,57 @@ def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Sp
                 trimmed = trimmed.strip("()")
             start = m.start() + m[0].find(trimmed)
             nodes.append((start, start + len(trimmed), OTHER))
-    order = sorted(range(len(nodes)), key=nodes.__getitem__)
-    last: dict[str, int] = {}
-    skips = []
-    for i in order:
-        if key := key_of(text[nodes[i][0]:nodes[i][1]]):
-            if key in last:
-                skips.append((last[key], i))
-            last[key] = i
-    return nodes, list(zip(order, order[1:])), skips
+    nodes.sort()
+    keys = [key_of(text[a:b]) for a, b, _ in nodes]
+    first: dict[str, int] = {}
+    for i, key in enumerate(keys):
+        if key and nodes[i][2] != OTHER:
+            first.setdefault(key, i)
+    return nodes, {i: first[key] for i, key in enumerate(keys) if first.get(key, i) != i}
 
 
 class SkipChain:
-    """Log potentials: of a shape with a label, and of the labels at an edge."""
+    """Potentials: of a shape with a label, of neighbouring labels, and of a label that a skip edge repeats."""
 
     def __init__(self, counts: Counter):
         labels = len(KINDS) + 1
         shapes = {c[1] for c in counts if c[0] == "shape"}
         table = lambda *key: np.array([counts[(*key, b)] for b in range(labels)], float) + 0.1
-        self.shapes = {s: np.log(t / t.sum()) for s in shapes for t in [table("shape", s)]}
-        self.unseen = np.log(np.array([0.02] * len(KINDS) + [0.92]))
+        self.shapes = {s: (t / t.sum()).clip(LEAST) for s in shapes for t in [table("shape", s)]}
+        self.unseen = np.array([LEAST] * len(KINDS) + [1 - LEAST * len(KINDS)])
         joint = np.array([table("chain", a) for a in range(labels)])
         share = joint / joint.sum()
         # How much likelier two labels meet than by chance; neighbours are weak evidence.
-        self.chain = np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-0.5, 0.5)
-        agree, differ = counts["skip", True] + 1, counts["skip", False] + 1
-        self.skip = np.where(np.eye(labels, dtype=bool), np.log(labels * agree / differ), 0.0)
+        self.chain = np.exp(np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-0.5, 0.5))
+        self.skip = labels * (counts["skip", True] + 1) / (counts["skip", False] + 1)
 
-    def labels(self, text: str, nodes: list[Span], chain: list, skips: list) -> np.ndarray:
-        """The likeliest label of each node, by belief propagation along all edges."""
+    def labels(self, text: str, nodes: list[Span], skips: dict[int, int]) -> np.ndarray:
+        """The likeliest label of each node, from its own evidence and both sides of the chain."""
         own = np.array([self.shapes.get(shape_of(text[a:b]), self.unseen) for a, b, _ in nodes])
         for i, (_, _, kind) in enumerate(nodes):
             if kind != OTHER:
-                own[i] = np.where(np.arange(len(KINDS) + 1) == kind, 0.0, -50.0)
-        edges = np.array([*chain, *skips], int).reshape(-1, 2)
-        tables = np.array([self.chain] * len(chain) + [self.skip] * len(skips)).reshape(-1, *self.skip.shape)
-        source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
-        tables = np.r_[tables, tables.transpose(0, 2, 1)]
-        back = np.r_[len(edges):2 * len(edges), 0:len(edges)]
-        sent = np.zeros((2 * len(edges), len(KINDS) + 1))
-        for _ in range(ROUNDS):
-            belief = own.copy()
-            np.add.at(belief, target, sent)
-            message = (belief[source] - sent[back])[:, :, None] + tables
-            top = message.max(1)
-            message = top + np.log(np.exp(message - top[:, None]).sum(1))
-            message = 0.5 * sent + 0.5 * (message - message.max(1, keepdims=True))
-            done = np.abs(message - sent).max(initial=0) < 1e-3
-            sent = message
-            if done:
-                break
+                own[i] = np.arange(len(KINDS) + 1) == kind
+            elif i in skips:
+                own[i, nodes[skips[i]][2]] *= self.skip
         belief = own.copy()
-        np.add.at(belief, target, sent)
+        for places, chain in ((range(len(nodes)), self.chain), (range(len(nodes) - 1, -1, -1), self.chain.T)):
+            message = np.ones(len(KINDS) + 1)
+            for i in places:
+                belief[i] *= message
+                message = (own[i] * message) @ chain
+                message /= message.sum()
         return belief.argmax(1)
 
     def spans(self, text: str, found: list[Span], refused: list[Span]) -> list[Span]:
         """Found spans and the free tokens that share an entity's label."""
         if not found:
             return found
-        nodes, chain, skips = graph_of(text, found, refused)
-        if not any(nodes[a][2] != nodes[b][2] for a, b in skips):
-            return found  # nothing repeats, so every free token keeps its own likeliest label, none
-        linked = {i for edge in skips for i in edge}
-        labels = self.labels(text, nodes, chain, skips)
-        more = [(a, b, int(k)) for i, ((a, b, old), k) in enumerate(zip(nodes, labels))
-                if old == OTHER and k != OTHER and i in linked]
-        return sorted(found + more)
+        nodes, skips = graph_of(text, found, refused)
+        mentions = [i for i in skips if nodes[i][2] == OTHER]
+        if not mentions:
+            return found
+        labels = self.labels(text, nodes, skips)
+        return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in mentions if labels[i] != OTHER])
 
 
 def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SkipChain:
@@ -188,11 +177,11 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SkipChain:
         for batch in batches:
             for value in batch.column(0).to_pylist():
                 found, refused = find_spans(value)
-                nodes, chain, skips = graph_of(value, found, refused)
-                counts.update(("shape", shape_of(value[a:b]), k) for a, b, k in nodes)
-                counts.update(("chain", nodes[a][2], nodes[b][2]) for a, b in chain)
-                counts.update(("skip", nodes[a][2] == nodes[b][2]) for a, b in skips
-                              if OTHER not in (nodes[a][2], nodes[b][2]))
+                nodes, skips = graph_of(value, found, refused)
+                known = [k != OTHER or i not in skips for i, (_, _, k) in enumerate(nodes)]
+                counts.update(("shape", shape_of(value[a:b]), k) for (a, b, k), sure in zip(nodes, known) if sure)
+                counts.update(("chain", nodes[i][2], nodes[i + 1][2]) for i in range(len(nodes) - 1) if known[i] and known[i + 1])
+                counts.update(("skip", nodes[i][2] == nodes[k][2]) for i, k in skips.items() if nodes[i][2] != OTHER)
         yield pa.RecordBatch.from_arrays([pa.array(map(repr, counts), pa.string()), pa.array(counts.values(), pa.int64())],
                                          ["key", "n"])
 

@@ -98,6 +98,15 @@ def test_personal_data_and_its_second_mention(documents):
     assert pii.mask_personal_data(docs).columns == docs.columns
 
 
+def test_every_later_mention_is_masked_however_common(documents):
+    short = "(974) 555-3436"
+    many = f"Call +1 {short}" + f" or {short}, please" * 30
+    docs = documents(many, *[f"Call +1 {short} now, or {short}"] * 300, *["Call +1 (974) 555-3437, then +1 (974) 555-3437"] * 55)
+    rows = pii.find_personal_data(docs).collect()
+    assert not any("555" in r.masked for r in rows)
+    assert {len(r.spans) for r in rows if r.row.doc_id == 0} == {31}
+
+
 def test_encoding_equals_the_tokenizer_library(documents):
     from tokenizers import Tokenizer
 
