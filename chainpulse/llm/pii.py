@@ -10,8 +10,8 @@ fixed, so a skip edge only adds evidence to its other end, and one pass in each
 direction gives exact label shares however many mentions there are. Tokens that
 a check has refused, such as a card number with a wrong sum, stay out.
 
-The potentials are fitted to a bounded sample of texts, ``SAMPLE`` rows, whose
-labels are the patterns' own findings. A token that shares a found entity's key
+The potentials are fitted to all texts, whose labels are the patterns' own
+findings. A token that shares a found entity's key
 is not counted as other text: the patterns have missed it.
 
 Odd rows: a null text is read as an empty one and has no spans; repeated rows
@@ -34,10 +34,11 @@ from chainpulse.llm.common import documents, small_batches
 
 KINDS = ["email", "ip", "card", "phone"]
 OTHER = len(KINDS)
-SAMPLE = 5_000
 MIN_KEY = 7
 # The least share of a label in a shape: patterns that miss a shape don't rule it out.
 LEAST = 0.02
+# Equal keys are rarely chance, also where no entity is written out twice: so many agreeing pairs are assumed.
+AGREEING = 1_000
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -139,7 +140,7 @@ class SkipChain:
         share = joint / joint.sum()
         # How much likelier two labels meet than by chance; neighbours are weak evidence.
         self.chain = np.exp(np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-0.5, 0.5))
-        self.skip = labels * (counts["skip", True] + 1) / (counts["skip", False] + 1)
+        self.skip = labels * (counts["skip", True] + AGREEING) / (counts["skip", False] + 1)
 
     def labels(self, text: str, nodes: list[Span], skips: dict[int, int]) -> np.ndarray:
         """The likeliest label of each node, from its own evidence and both sides of the chain."""
@@ -170,12 +171,12 @@ class SkipChain:
         return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in mentions if labels[i] != OTHER])
 
 
-def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SkipChain:
-    """Count shapes and edges in up to ``sample`` texts, labelled by the patterns."""
+def fit(docs: DataFrame, text: str = "text") -> SkipChain:
+    """Count shapes and edges in all texts, labelled by the patterns."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
+        for batch in small_batches(batches, "text"):
+            for value in batch.column("text").to_pylist():
                 found, refused = find_spans(value)
                 nodes, skips = graph_of(value, found, refused)
                 known = [k != OTHER or i not in skips for i, (_, _, k) in enumerate(nodes)]
@@ -185,10 +186,10 @@ def fit(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> SkipChain:
         yield pa.RecordBatch.from_arrays([pa.array(map(repr, counts), pa.string()), pa.array(counts.values(), pa.int64())],
                                          ["key", "n"])
 
-    total: Counter = Counter()
-    for row in docs.where(F.col(text).isNotNull()).select(text).limit(sample).mapInArrow(count, "key string, n long").collect():
-        total[literal_eval(row.key)] += row.n
-    return SkipChain(total)
+    texts = docs.select(F.col(text).alias("text")).where("text IS NOT NULL")
+    # Shapes are coarse, so there are few different keys.
+    rows = texts.mapInArrow(count, "key string, n long").groupBy("key").agg(F.sum("n").alias("n")).collect()
+    return SkipChain(Counter({literal_eval(row.key): row.n for row in rows}))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", model: SkipChain | None = None) -> DataFrame:

@@ -107,6 +107,13 @@ def test_every_later_mention_is_masked_however_common(documents):
     assert {len(r.spans) for r in rows if r.row.doc_id == 0} == {31}
 
 
+def test_mentions_are_found_after_many_texts_without_repeats(documents):
+    docs = documents(*["Call +1 (974) 555-3437", "order (974) 555-3438"] * 3000, "Call +1 (974) 555-3436 or (974) 555-3436")
+    assert pii.find_personal_data(docs).where("row.doc_id = 6000").first().masked == "Call [PHONE] or [PHONE]"
+    model = pii.fit(documents(*["no numbers"] * 6000, "from 10.2.3.4"))
+    assert model.shapes["5."].argmax() == pii.KINDS.index("ip")
+
+
 def test_encoding_equals_the_tokenizer_library(documents):
     from tokenizers import Tokenizer
 
