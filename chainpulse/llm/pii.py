@@ -3,8 +3,10 @@
 Patterns with checks (part ranges, digit counts, Luhn sums) find whole e-mail
 addresses, IP addresses, card and phone numbers. What they miss is the second
 mention: a phone number without its country code, an address without its
-domain. A conditional random field over the tokens with digits or ``@`` finds
-those. Neighbouring tokens share a potential, and a skip edge joins each token
+domain. A conditional random field finds those. Its nodes are the tokens with
+digits or ``@``, and words equal to the name of an address in the same text; so
+a common word is masked too where it names an address, as in ``info@``. A name
+of one letter is no mention, or each "a" could be one. Neighbouring tokens share a potential, and a skip edge joins each token
 to the found entity with its key (trailing digits or name). Found entities are
 fixed, so a skip edge only adds evidence to its other end, and one pass in each
 direction gives exact label shares however many mentions there are. Tokens that
@@ -23,7 +25,7 @@ from __future__ import annotations
 import re
 from ast import literal_eval
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from chainpulse.llm.common import documents, small_batches
 
 KINDS = ["email", "ip", "card", "phone"]
-OTHER = len(KINDS)
+EMAIL, OTHER = 0, len(KINDS)
 MIN_KEY = 7
 # The least share of a label in a shape: patterns that miss a shape don't rule it out.
 LEAST = 0.02
@@ -45,6 +47,7 @@ NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+WORD = re.compile(r"[\w.%+-]+")
 TOKEN = re.compile(r"[^\s]*[0-9@][^\s]*(?:[ -][0-9][0-9().-]*)*")
 
 Span = tuple[int, int, int]  # start, end, place in KINDS
@@ -90,12 +93,27 @@ def find_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def key_of(token: str) -> str:
-    """What two mentions of the same thing have in common; empty if too short."""
-    name = token.partition("@")[0]
-    digits = re.sub("[^0-9]", "", name)
-    if "@" not in token and len(digits) >= MIN_KEY:
-        return digits[-MIN_KEY:]
-    return name.lower().strip(".,;:()") if len(name) >= MIN_KEY else ""
+    """What two mentions of the same number have in common; empty if too short."""
+    digits = re.sub("[^0-9]", "", token)
+    return digits[-MIN_KEY:] if len(digits) >= MIN_KEY else ""
+
+
+def words_of(text: str) -> Iterator[tuple[int, int, str]]:
+    """Where words are that could name an address, and the words in small letters."""
+    for m in WORD.finditer(text):
+        if len(word := m[0].strip("._%+-")) > 1:
+            start = m.start() + m[0].find(word)
+            yield start, start + len(word), word.lower()
+
+
+def apart(found: Iterable[tuple], taken: list[Span]) -> Iterator[tuple]:
+    """Those of the ordered places that touch none of the taken ones."""
+    k = 0
+    for place in found:
+        while k < len(taken) and taken[k][1] <= place[0]:
+            k += 1
+        if k == len(taken) or taken[k][0] >= place[1]:
+            yield place
 
 
 def shape_of(token: str) -> str:
@@ -108,23 +126,31 @@ def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Sp
     """The nodes of a document in order, found spans and free tokens, and its
     skip edges: from a node to the first found one with the same key."""
     taken = sorted([*spans, *refused])
-    nodes, k = list(spans), 0
-    for m in TOKEN.finditer(text):
-        while k < len(taken) and taken[k][1] <= m.start():
-            k += 1
-        if k == len(taken) or taken[k][0] >= m.end():
-            trimmed = m[0].strip(".,;:!?")
-            if trimmed.count("(") != trimmed.count(")"):
-                trimmed = trimmed.strip("()")
-            start = m.start() + m[0].find(trimmed)
-            nodes.append((start, start + len(trimmed), OTHER))
-    nodes.sort()
-    keys = [key_of(text[a:b]) for a, b, _ in nodes]
+    keys = {(a, b, kind): key_of(text[a:b]) for a, b, kind in spans if kind != EMAIL}
+    if emails := [span for span in spans if span[2] == EMAIL]:
+        words = list(words_of(text))
+        # The name of an address is the word before its sign, also where it has letters that addresses lack.
+        signs = {text.rindex("@", a, b): (a, b, kind) for a, b, kind in emails}
+        names = {signs[m.end()]: word for m in WORD.finditer(text) if m.end() in signs for _, _, word in words_of(m[0])}
+        keys |= {span: names.get(span, "") for span in emails}
+        known = set(names.values())
+        keys |= {(a, b, OTHER): word for a, b, word in apart(words, taken) if word in known}
+    tokens = list(apart((m.span() for m in TOKEN.finditer(text)), taken))
+    nameless = set(apart(tokens, sorted(node for node in keys if node[2] == OTHER)))
+    for start, end in tokens:
+        token = text[start:end]
+        trimmed = token.strip(".,;:!?")
+        if trimmed.count("(") != trimmed.count(")"):
+            trimmed = trimmed.strip("()")
+        begin = start + token.find(trimmed)
+        if (key := key_of(trimmed)) or (start, end) in nameless:
+            keys.setdefault((begin, begin + len(trimmed), OTHER), key)
+    nodes = sorted(keys)
     first: dict[str, int] = {}
-    for i, key in enumerate(keys):
-        if key and nodes[i][2] != OTHER:
-            first.setdefault(key, i)
-    return nodes, {i: first[key] for i, key in enumerate(keys) if first.get(key, i) != i}
+    for i, node in enumerate(nodes):
+        if keys[node] and node[2] != OTHER:
+            first.setdefault(keys[node], i)
+    return nodes, {i: first[keys[node]] for i, node in enumerate(nodes) if first.get(keys[node], i) != i}
 
 
 class SkipChain:

@@ -114,6 +114,15 @@ def test_mentions_are_found_after_many_texts_without_repeats(documents):
     assert model.shapes["5."].argmax() == pii.KINDS.index("ip")
 
 
+def test_names_of_addresses_are_masked_too(documents):
+    docs = documents("Write to john.smith@example.org. Ask John.Smith, (john.smith) or @john.smith; not john.smithson.",
+                     "bob7@example.org or bob7, al@example.org: al's; also", "björn@example.org, Björn", "a@example.org has a dog",
+                     "john.smith alone")
+    assert [r.masked for r in pii.find_personal_data(docs).orderBy("row.doc_id").collect()] == [
+        "Write to [EMAIL]. Ask [EMAIL], ([EMAIL]) or @[EMAIL]; not john.smithson.",
+        "[EMAIL] or [EMAIL], [EMAIL]: [EMAIL]'s; also", "bjö[EMAIL], [EMAIL]", "[EMAIL] has a dog", "john.smith alone"]
+
+
 def test_encoding_equals_the_tokenizer_library(documents):
     from tokenizers import Tokenizer
 
