@@ -6,7 +6,11 @@ byte many times, so strings are first dealt out by a mark that depends on their
 content alone: the smallest hash among the short grams inside. Equal strings
 have equal marks, and marks that only one document has are dropped at once.
 
-What is left is sorted from shallow to deep. All suffixes are ordered by their
+Equal pieces of text are merged into one with its earliest document, so a
+passage costs the same to sort however many documents share it. What was found
+in a piece is then joined back to the documents that hold it.
+
+The different pieces are sorted from shallow to deep. All suffixes are ordered by their
 first eight bytes; only groups that stay together and span several documents go
 on to the next eight, until 50 bytes agree. Few groups get that far.
 
@@ -31,7 +35,7 @@ from chainpulse.llm.words import ODD, mixed, powers
 LENGTH = 50
 GRAM = 16
 VALUES = mixed(np.arange(256, dtype=np.uint64) + np.uint64(ODD))
-# Pieces of text sorted at a time; those with one mark stay together.
+# Pieces of text gathered before they are sorted; those with one mark stay together.
 PIECES = 20_000
 STEPS = (0, 8, 16, 24, 32, 40, LENGTH - 8)
 
@@ -64,9 +68,7 @@ def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings starting at ``starts`` also start in an earlier document."""
-    word = np.zeros(len(data) - 7, np.uint64)
-    for k in range(8):
-        word = word << np.uint64(8) | data[k:k + len(word)]
+    word = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))  # eight bytes from each place on, not copied
     left, group, earliest = np.arange(len(starts)), np.zeros(len(starts), np.int64), docs
     for step in STEPS:
         if not len(left):
@@ -83,6 +85,62 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> n
     return np.sort(left[docs[left] > earliest])
 
 
+def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What to cut in different pieces that come in the order of their marks.
+
+    A piece whose ``latest`` document isn't its ``holder`` goes as a whole from
+    all but the holder; ``inside`` lists what the holder itself loses.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        mark = batch.column("mark").to_numpy()
+        start = int(np.searchsorted(mark, mark[-1]))
+        if start or held and held[-1].column("mark")[-1].as_py() != mark[0]:
+            held.append(batch.slice(0, start))
+            if sum(map(len, held)) >= PIECES:
+                yield sort_part(pa.Table.from_batches(held))
+                held = []
+        held.append(batch.slice(start))
+    if held:
+        yield sort_part(pa.Table.from_batches(held))
+
+
+def sort_part(table: pa.Table) -> pa.RecordBatch:
+    mark, holder, latest = (table.column(c).to_numpy() for c in ("mark", "holder", "latest"))
+    # A piece that is alone with its mark has no string in common with others.
+    alone = np.r_[True, mark[1:] != mark[:-1], True]
+    several = np.flatnonzero(~(alone[:-1] & alone[1:]))
+    pieces = table.column("piece").take(pa.array(several))
+    sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(pieces.to_pylist()) + bytes(8), np.uint8)
+    begin = np.cumsum(sizes) - sizes
+    fits = np.zeros(len(data) + 1, np.int8)
+    fits[begin] = 1
+    fits[begin + sizes - LENGTH + 1] -= 1
+    fits = np.cumsum(fits, dtype=np.int8)[:-LENGTH].astype(bool)
+    # Equal strings fall into one share, so the shares of a large part are sorted one after the other.
+    shares = min(len(several) // PIECES + 1, 255)
+    share = (data[:len(fits)] * np.uint8(31) + data[20:20 + len(fits)] * np.uint8(17) + data[40:40 + len(fits)]) % shares
+    hits = [np.empty(0, np.int64)]
+    for k in range(shares):
+        starts = np.flatnonzero(fits & (share == k))
+        own = np.searchsorted(begin, starts, "right") - 1
+        hits.append(starts[repeated_starts(data, starts, holder[several][own])])
+    hit = np.sort(np.concatenate(hits))
+    piece = np.searchsorted(begin, hit, "right") - 1
+    first = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (hit[1:] != hit[:-1] + 1)][:len(hit)])
+    last = np.r_[first[1:], len(hit)][:len(first)] - 1
+    edges = np.stack([hit[first], hit[last] + LENGTH], 1) - begin[piece[first]][:, None]
+    counts = np.zeros(len(table), np.int64)
+    np.add.at(counts, several[piece[first]], 2)
+    inside = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(edges.ravel()))
+    found = pa.table([table.column("piece"), table.column("holder"), inside], ["piece", "holder", "inside"])
+    found = found.filter(pa.array((latest != holder) | (counts > 0))).combine_chunks()
+    return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in found.columns], found.column_names)
+
+
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id`` and ``cuts``: byte ranges [start, end) to remove, flat and unordered."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("doc_id IS NOT NULL")
@@ -110,54 +168,19 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
                 pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])],
                 ["mark", "doc_id", "at", "piece"])
 
-    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # All pieces with one mark are in this task.
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        part = table.column("mark").to_numpy() % (len(table) // PIECES + 1)
-        for k in range(len(table) // PIECES + 1):
-            yield sort_part(table.filter(pa.array(part == k)))
-
-    def sort_part(table: pa.Table) -> pa.RecordBatch:
-        coded = table.column("piece").combine_chunks().dictionary_encode()
-        code, pieces = coded.indices.to_numpy(), coded.dictionary
-        mark, ids, at = (table.column(c).to_numpy() for c in ("mark", "doc_id", "at"))
-        sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
-        holder, mark_of = np.full(len(pieces), np.iinfo(np.int64).max), np.zeros(len(pieces), np.int64)
-        np.minimum.at(holder, code, ids)
-        mark_of[code] = mark
-        # A piece that an earlier document holds too goes as a whole.
-        copies = ids > holder[code]
-        # Only different pieces with one mark are left to sort, once each.
-        _, group, alike = np.unique(mark_of, return_inverse=True, return_counts=True)
-        mixed_up = np.flatnonzero(alike[group] > 1)
-        data = np.frombuffer(b"".join(pieces.take(pa.array(mixed_up)).to_pylist()) + bytes(8), np.uint8)
-        begin = np.cumsum(sizes[mixed_up]) - sizes[mixed_up]
-        counts = sizes[mixed_up] - LENGTH + 1
-        piece = np.repeat(np.arange(len(mixed_up)), counts)
-        inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        hit = repeated_starts(data, begin[piece] + inside, holder[mixed_up][piece])
-        piece, inside = mixed_up[piece[hit]], inside[hit]
-        apart = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (inside[1:] != inside[:-1] + 1)][:len(piece)])
-        last = np.r_[apart[1:], len(piece)][:len(apart)] - 1
-        # What was found in a piece holds wherever its first document has it.
-        own = np.flatnonzero(~copies)
-        own = own[np.argsort(code[own], kind="stable")]
-        low, high = (np.searchsorted(code[own], piece[apart], side) for side in ("left", "right"))
-        rows = slices(own, low, high - low)
-        start, end = (np.repeat(x, high - low) for x in (inside[apart], inside[last] + LENGTH))
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.r_[ids[copies], ids[rows]]), pa.array(np.r_[at[copies], at[rows] + start]),
-            pa.array(np.r_[at[copies] + sizes[code[copies]], at[rows] + end])], ["doc_id", "start", "end"])
-
     marked = texts.mapInArrow(mark, "mark long, doc_id long")
     shared = marked.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x != y").select("mark")
     per_text = stored(marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "shared-marks")
     pieces = texts.join(per_text, "doc_id").mapInArrow(cut_out, "mark long, doc_id long, at long, piece binary")
-    found = pieces.repartition("mark").mapInArrow(sort, "doc_id long, start long, end long")
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("cuts"))
+    different = pieces.groupBy("mark", "piece").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest"))
+    code = F.unhex(F.md5("piece")).alias("code")
+    found = (different.repartition("mark").sortWithinPartitions("mark")
+             .mapInArrow(sort_pieces, "piece binary, holder long, inside array<long>").select(code, "holder", "inside"))
+    places = pieces.select(code, "doc_id", "at", F.length("piece").alias("size"))
+    cuts = places.join(found, "code").select("doc_id", F.when(
+        F.col("doc_id") > F.col("holder"), F.array("at", F.col("at") + F.col("size"))).otherwise(
+        F.transform("inside", lambda x: x + F.col("at"))).alias("cuts")).where(F.size("cuts") > 0)
+    return cuts.groupBy("doc_id").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

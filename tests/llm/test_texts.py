@@ -8,6 +8,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chainpulse.llm import (bpe, decontamination, language_id, ngram_join, pii, quality_classifier, quality_rules,
@@ -149,6 +150,26 @@ def test_repeated_passages_match_brute_force(documents):
     assert {r.row.doc_id: bytes(r.kept) for r in found} == expected
 
 
+def test_pieces_are_sorted_mark_by_mark(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECES", 3)
+    text = "".join(DRAW.choices("abcdefgh", k=60))
+    read = []
+
+    def batches():
+        for mark in range(5):
+            for k in range(2):  # a mark's pieces come in two batches
+                read.append(mark)
+                yield pa.RecordBatch.from_pylist([{"mark": mark, "piece": f"{k}{j}{text}{j}".encode(), "holder": 2 * k + j, "latest": 2 * k + j}
+                                                  for j in range(2)])
+
+    parts = suffix_dedup.sort_pieces(batches())
+    rows = next(parts).to_pylist()
+    assert read == [0, 0, 1]  # the rest isn't held in memory
+    rows += [r for part in parts for r in part.to_pylist()]
+    # Piece 0 is the first; the next has the text in common with it, the others also a sign beside it.
+    assert [(r["holder"], r["inside"]) for r in rows] == [(1, [2, 62]), (2, [1, 63]), (3, [1, 63])] * 5
+
+
 def test_shards_fit_their_limit_and_hold_every_row(documents):
     docs = documents(*ODD, *(prose(30) for _ in range(300)))
     rows = sharding.assign_shards(docs, 30_000).collect()
