@@ -31,10 +31,9 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Every input column under ``row``, with the measures of its text beside it.
 
-    A three-word window becomes one number: its 63-bit hash, rounded to a
-    multiple of the text's word count, plus its place. Sorting these numbers
-    brings equal windows together, less than a word count apart; the words they
-    cover are then counted by walking their places in order.
+    A three-word window becomes its 64-bit hash and its place. Sorting these
+    pairs brings equal windows together; the words they cover are then counted
+    by walking their places in order.
     """
     held = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Every separator cuts once, so the pieces also tell how many there are.
@@ -44,14 +43,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.length("text") - F.size("pieces") + 1).cast("long").alias("word_chars"),
         F.expr("transform(filter(pieces, w -> w != ''), w -> xxhash64(w))").alias("words"),
         F.expr(r"filter(split(text, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
-    windows = hashed.withColumn("n", F.size("words")).withColumn("windows", F.expr(
-        "sort_array(transform(slice(words, 1, greatest(n - 2, 0)), (w, i) -> "
-        "i - n + n * (shiftright(xxhash64(w, words[i + 1], words[i + 2]), 1) div n)))"))
+    windows = hashed.withColumn("windows", F.expr(
+        "sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) -> "
+        "struct(xxhash64(w, words[i + 1], words[i + 2]) AS hash, i AS place)))"))
     repeated = windows.withColumn("places", F.expr(
-        "sort_array(transform(filter(windows, (x, i) -> get(windows, i + 1) - x < n "
-        "OR x - get(windows, i - 1) < n), x -> pmod(x, n)))"))
-    covered = F.expr("aggregate(places, struct(0L AS n, -3L AS before), (a, i) -> "
-                     "struct(a.n + least(3L, i - a.before) AS n, i AS before), a -> a.n)")
+        "sort_array(transform(filter(windows, (x, i) -> get(windows, i + 1).hash = x.hash "
+        "OR get(windows, i - 1).hash = x.hash), x -> x.place))"))
+    covered = F.expr("aggregate(places, struct(0 AS n, -3 AS before), (a, i) -> "
+                     "struct(a.n + least(3, i - a.before) AS n, i AS before), a -> cast(a.n AS long))")
     size = lambda c: F.size(c).cast("long")
     # Generated columns are computed once: a later filter on them can't be moved
     # below the steps above, where it would repeat those for every word.

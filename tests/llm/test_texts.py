@@ -40,6 +40,12 @@ def test_quality_measures_match_brute_force(documents):
         assert covered is None or found[i].n_repeat_words == len(covered)
 
 
+def test_windows_with_close_hashes_are_no_repeats(documents):
+    # The hashes of the first and last three words differ by less than the word count.
+    text = " ".join(["11270997 b c", *(f"x{i}" for i in range(99_994)), "31463813 b c"])
+    assert quality_rules.measure(documents(text)).first().n_repeat_words == 0
+
+
 def test_failing_host_loses_its_good_documents(spark):
     rows = [(i, prose(80) if i % 50 == 0 else "short", "bad") for i in range(400)]
     rows += [(1000 + i, prose(80), None if i % 2 else "good") for i in range(400)]
