@@ -5,7 +5,8 @@ every path that begins with its own, and the longest fitting rule wins. What
 the rules say about a host's pages makes it a trusted or a blocked seed. Trust
 then flows along links (a page vouches for what it links to) and distrust
 against them (a host that links to blocked hosts is suspect), both by
-personalised PageRank over host edges. A host with more distrust than trust is
+personalised PageRank over host edges, until the ranks hardly change and no more
+hosts are reached. A host with more distrust than trust is
 blocked; a host that neither reaches is allowed.
 
 Odd rows: a null address, or one without ``://``, has an empty host and path,
@@ -29,7 +30,8 @@ RULES = {
     "net/fr/": "block",
 }
 DAMPING = 0.85
-ROUNDS = 10
+# The summed change of the ranks, as a share of their sum, at which they count as settled.
+TOLERANCE = 1e-9
 LINK = r"""(?i)href\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
@@ -60,7 +62,7 @@ def host_edges(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
             .groupBy("source", "target").count())
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def propagate(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """``trust`` and ``distrust`` of each ``host``, from seeds (host, trust, distrust)."""
     both = edges.select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("host"), "count"),
@@ -72,14 +74,19 @@ def propagate(seeds: DataFrame, edges: DataFrame, rounds: int = ROUNDS, damping:
     start = stored(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).where("seed > 0"), "host-seeds")
     ranks = start.withColumnRenamed("seed", "rank")
-    if not flows.isEmpty():
-        for done in range(1, rounds + 1):
+    settled = flows.isEmpty()
+    while not settled:
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(5):
             moved = (ranks.withColumnRenamed("host", "from").join(flows, ["kind", "from"])
                      .select("host", "kind", (damping * F.col("rank") * F.col("share")).alias("rank")))
             ranks = (moved.unionByName(start.select("host", "kind", ((1 - damping) * F.col("seed")).alias("rank")))
                      .groupBy("host", "kind").agg(F.sum("rank").alias("rank")))
-            if done % 5 == 0:
-                ranks = stored(ranks, "host-ranks")
+        ranks = stored(ranks, "host-ranks")
+        change = ranks.join(before, ["host", "kind"], "left").agg(
+            F.sum(F.abs(F.col("rank") - F.col("before"))).alias("moved"), F.sum("rank").alias("all"),
+            F.count_if(F.col("before").isNull()).alias("new")).first()
+        settled = not change["new"] and (change["moved"] or 0) <= tolerance * (change["all"] or 0)
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
 

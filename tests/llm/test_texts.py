@@ -196,6 +196,13 @@ def test_urls_follow_rules_then_links(spark):
         5: ("www.example.com/en/", "allow"), 6: ("example.com/en/", "block"), 7: (None, "allow")}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(i, f"http://h{i}.org/", f'<a href="http://h{i + 1}.org/">') for i in range(13)]
+    rows += [(13, "http://h13.org/", "<a href=//b.net/q>"), (14, "http://b.net/fr/x", "")]
+    found = url_filters.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.row.page_id for r in found if r.verdict == "block"} == set(range(15))
+
+
 def test_quality_scores_on_held_out_texts(documents, spark):
     texts = [prose(60) if i % 2 else "!!! ".join(DRAW.choices(WORDS, k=60)).upper() for i in range(300)]
     docs = documents(*texts, *ODD)
