@@ -11,7 +11,7 @@ from chainpulse.plans import reference_sql
 from chainpulse.plans.chain import audit_jobs as jobs
 from chainpulse.plans.common import transactions
 from chainpulse.plans.hourly.dataset_jobs import candles
-from conftest import assert_same_rows, close, data_root, duckdb_result
+from helpers import assert_same_rows, close, data_root, duckdb_result
 
 
 @pytest.mark.parametrize("name,key", [("chain_completeness_audit", ["day"]), ("daily_address_activity", ["date"])])

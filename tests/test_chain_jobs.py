@@ -6,7 +6,7 @@ import pytest
 
 from chainpulse.plans import reference_sql
 from chainpulse.plans.chain import jobs
-from conftest import assert_same_rows, data_root, duckdb_result
+from helpers import assert_same_rows, data_root, duckdb_result
 
 CASES = [
     ("daily_chain_summary", ["date"]),

@@ -15,7 +15,7 @@ from chainpulse.plans.daily import jobs as daily
 from chainpulse.plans.market import jobs as market
 from chainpulse.plans.market import stream_jobs
 from chainpulse.sources import files
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 
 STREAM_TABLES = ["price_ticks", "feed_frames", "crypto_pairs", "stock_sectors"]
 

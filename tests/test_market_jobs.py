@@ -12,7 +12,7 @@ from chainpulse.operators import feeds as fd
 from chainpulse.operators import ticks as tk
 from chainpulse.plans import reference_sql
 from chainpulse.plans.market import jobs
-from conftest import assert_same_rows, data_root, duckdb_result
+from helpers import assert_same_rows, data_root, duckdb_result
 
 CASES = [
     ("recent_ticks", ["symbol", "type", "window_start"]),

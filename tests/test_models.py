@@ -15,7 +15,7 @@ from pyspark.ml.linalg import Vectors
 from chainpulse.operators import models as mdl
 from chainpulse.plans import reference_sql
 from chainpulse.plans.hourly import model_jobs as jobs
-from conftest import assert_same_rows, data_root, duckdb_result
+from helpers import assert_same_rows, data_root, duckdb_result
 
 RULE_CASES = [
     ("spike_rule_confusion", None),

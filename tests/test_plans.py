@@ -11,7 +11,7 @@ import pytest
 
 from chainpulse.plans.chain import jobs as chain
 from chainpulse.plans.market import jobs as market
-from conftest import data_root
+from helpers import data_root
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.operators import chain as ops
 from chainpulse.operators import timeseries as ts
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 
 
 def _tx(spark):

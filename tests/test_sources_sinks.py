@@ -16,7 +16,7 @@ from chainpulse.plans.chain import jobs as chain
 from chainpulse.schemas import KLINE_FIELDS
 from chainpulse.sinks import export_csv, write_partitions
 from chainpulse.sources import files
-from conftest import assert_same_rows, data_root
+from helpers import assert_same_rows, data_root
 
 
 def _tx(spark):

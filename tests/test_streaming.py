@@ -12,7 +12,7 @@ from chainpulse.plans import reference_sql
 from chainpulse.plans.market import stream_jobs as jobs
 from chainpulse.sinks import TickStore
 from chainpulse.streaming import jobs as stream
-from conftest import assert_same_rows, data_root, duckdb_result
+from helpers import assert_same_rows, data_root, duckdb_result
 
 
 @pytest.mark.parametrize("name,key", [

@@ -8,7 +8,7 @@ from chainpulse.plans.common import ticks
 from chainpulse.plans.hourly.dataset_jobs import candles
 from chainpulse.plans.market import jobs
 from chainpulse.sinks import TickStore
-from conftest import data_root
+from helpers import data_root
 
 
 def test_reconciliation_matches_brute_force(spark):
