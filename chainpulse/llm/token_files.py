@@ -33,6 +33,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -52,6 +53,8 @@ WIDTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60]
 COUNTS = np.array([60 // w for w in WIDTHS])
 # The narrowest selector for an id of each number of bits.
 NARROWEST = np.searchsorted(WIDTHS, np.arange(61)).astype(np.uint8)
+# The same for each id of up to 16 bits, which most are.
+SHORT = NARROWEST[np.frexp(np.arange(1 << 16))[1]]
 BLOCK_IDS = 1 << 15
 # A file ends with the document that reaches one of these.
 FILE_IDS = 1 << 25
@@ -66,7 +69,7 @@ def packed(ids: np.ndarray) -> np.ndarray:
     """``ids`` in as few words as taking the fullest word each time gives."""
     n = len(ids)
     ids = np.concatenate([ids, np.zeros(COUNTS[0], np.uint64)]).astype(np.uint64)
-    widest = {1: NARROWEST[np.frexp(ids.astype(np.float64))[1]]}
+    widest = {1: SHORT[ids] if ids.max() < len(SHORT) else NARROWEST[np.frexp(ids.astype(np.float64))[1]]}
     # The widest of the next c ids, from two overlapping shorter stretches.
     for c in sorted(COUNTS.tolist())[1:]:
         half = max(k for k in widest if k < c and 2 * k >= c or k == c - 1)
@@ -119,7 +122,7 @@ def cut_parts(word: str) -> list[str]:
 
 
 class WordIds(dict):
-    """Maps a word in UTF-8 to its ids, packed as little-endian 32-bit integers.
+    """Maps a word to its ids, packed as little-endian 32-bit integers.
 
     The vocabulary never joins text across white space, nor letters with digits
     or signs, so a text's ids are those of its words, and a word's those of its
@@ -135,21 +138,25 @@ class WordIds(dict):
         self.ends_part[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.parts: dict[str, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text. Arrow splits the texts and numbers their words,
+        so that only different words are looked up here."""
+        cut = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        numbered = cut.flatten().dictionary_encode()
+        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self) > REMEMBERED_WORDS:
             self.clear()
             self.parts.clear()
-        cut = [text.split() for text in texts]
-        new = {word: cut_parts(word.decode()) for word in set().union(*cut).difference(self)}
+        new = {word: cut_parts(word) for word in set(words).difference(self)}
         self._encode_parts(list(set().union(*new.values()).difference(self.parts)))
         self.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in new.items())
-        out = [b"".join(map(self.__getitem__, words)) for words in cut]
+        held = list(map(self.__getitem__, words))
         for word, parts in new.items():
             if len(word) > 100:
                 del self[word]
                 for part in parts:
                     self.parts.pop(part, None)
-        return out
+        return laid_out(held, numbered.indices.to_numpy(), np.diff(cut.offsets.to_numpy()))
 
     def _encode_parts(self, parts: list[str]) -> None:
         """Encode many parts as one text, which costs half as much as one by one;
@@ -168,6 +175,21 @@ class WordIds(dict):
             self.parts.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
 
+def laid_out(held: list[bytes], which: np.ndarray, n_words: np.ndarray) -> list[bytes]:
+    """The ids of each text, of ``n_words`` words each; word number k has the ids ``held[k]``."""
+    starts = np.cumsum([0, *map(len, held)], dtype=np.int32) // 4
+    sizes, ids = np.diff(starts), np.frombuffer(b"".join(held), "<u4")
+    pieces = []
+    for i in range(0, len(which), 1 << 14):
+        word = which[i:i + (1 << 14)]
+        size = sizes[word]
+        ends = np.cumsum(size, dtype=np.int32)
+        pieces.append(ids[np.repeat(starts[word] - ends + size, size) + np.arange(ends[-1], dtype=np.int32)].tobytes())
+    together, ends = b"".join(pieces), np.concatenate([[0], np.cumsum(sizes[which], dtype=np.int64)])
+    bounds = (4 * ends[np.cumsum([0, *n_words])]).tolist()
+    return [together[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
     """Built once for each worker process, which runs many tasks."""
@@ -266,8 +288,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
         part, file, done = task.partitionId(), None, []
         for batch in batches:
             for piece in small_batches([batch], "text"):
-                texts = [t or b"" for t in piece.column("text").cast(pa.binary()).to_pylist()]
-                for number, ids in zip(piece.column("doc_id").to_pylist(), words.encode(texts)):
+                for number, ids in zip(piece.column("doc_id").to_pylist(), words.encode(piece.column("text"))):
                     if file is None:
                         system, path = opened(f"{folder}/tokens")
                         system.create_dir(path)
