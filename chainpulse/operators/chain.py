@@ -103,6 +103,38 @@ def hourly_summary(tx: DataFrame, exact: bool = True) -> DataFrame:
                  .alias("total_output_value")))
 
 
+AMOUNTS = ("fee", "input_value", "output_value")
+
+
+def hourly_sums(tx: DataFrame) -> DataFrame:
+    """What one landing day adds to each hour, per ``date`` and ``hour_bucket``.
+
+    Sums and counts instead of means, so that the days' parts of an hour can be
+    put together later without reading the transactions again.
+    """
+    require_columns(tx, (*TX_COLUMNS, "date"), "transactions")
+    return tx.groupBy("date", F.date_trunc("hour", "block_timestamp").alias("hour_bucket")).agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum("size").alias("size_sum"), F.count("size").alias("size_count"),
+        F.max("size").alias("size_max"), F.max("fee").alias("fee_max"),
+        *[exact_sum(c).alias(f"{c}_sum") for c in AMOUNTS], *[F.count(c).alias(f"{c}_count") for c in AMOUNTS])
+
+
+def summary_of_sums(sums: DataFrame) -> DataFrame:
+    """The rows that ``hourly_summary`` gives for all transactions behind ``sums``."""
+    def total(c: str) -> Column:
+        return F.sum(f"{c}_sum")
+
+    def mean(c: str) -> Column:
+        return rounded(F.try_divide(total(c), F.sum(f"{c}_count")), 8)
+
+    return sums.groupBy("hour_bucket").agg(
+        F.sum("tx_count").alias("tx_count"), mean("size").alias("avg_tx_size"),
+        F.max("size_max").cast("double").alias("max_tx_size"),
+        mean("fee").alias("avg_fee"), F.max("fee_max").alias("max_fee"), rounded(total("fee"), 8).alias("total_fee"),
+        mean("input_value").alias("avg_input_value"), rounded(total("input_value"), 8).alias("total_input_value"),
+        mean("output_value").alias("avg_output_value"), rounded(total("output_value"), 8).alias("total_output_value"))
+
+
 def daily_block_summary(blocks: DataFrame) -> DataFrame:
     """Per block day: block count, total, mean and max transactions per block,
     mean block size and the height range. Nothing is rounded."""

@@ -43,13 +43,18 @@ def _in_watchlist(items: DataFrame, watchlist: DataFrame | None) -> DataFrame:
     return items.join(wl, "symbol", "left_semi")
 
 
+def _json_array(kind: T.ArrayType) -> Column:
+    """The payload as an array, NULL for anything else: ``from_json`` alone
+    would read a single object as an array of one."""
+    return F.when(F.col("payload").rlike(r"^\s*\["), F.from_json("payload", kind))
+
+
 def parse_mini_tickers(frames: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
     """Crypto ticks from mini-ticker frames: one row per array item whose
     symbol is watched, with its 0-based position, the close as price and the
     event time (epoch ms) as ``window_start``."""
-    arr = F.from_json("payload", MINI_TICKER)
     items = (frames.where(F.col("feed") == "crypto_ws")
-             .select("frame_id", F.posexplode(arr).alias("position", "item")))
+             .select("frame_id", F.posexplode(_json_array(MINI_TICKER)).alias("position", "item")))
     ticks = items.select(
         "frame_id", "position", F.col("item.s").alias("symbol"), F.lit("crypto").alias("type"),
         F.col("item.c").try_cast("double").alias("avg_price"),
@@ -61,10 +66,9 @@ def parse_trades(frames: DataFrame, watchlist: DataFrame | None = None) -> DataF
     """US stock trade ticks from stock feed frames: items whose ``T`` is 't',
     stamped with the frame's arrival time plus the item position in µs so
     that trades of one frame keep distinct keys."""
-    arr = F.from_json("payload", TRADE_ITEMS)
     items = (frames.where(F.col("feed") == "stock_ws")
              .select("frame_id", "received_at",
-                     F.posexplode(arr).alias("position", "item"))
+                     F.posexplode(_json_array(TRADE_ITEMS)).alias("position", "item"))
              .where(F.col("item.T") == "t"))
     ticks = items.select(
         "frame_id", "position", F.col("item.S").alias("symbol"), F.lit("us_stock").alias("type"),

@@ -46,6 +46,20 @@ def read_stage(spark: SparkSession, path: str, required: Sequence[str] = ()) ->
     return require_columns(spark.read.parquet(path), required, f"stage {path}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def stored_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """An earlier run's Parquet, or None before the first run. A partitioned
+    folder needs its ``schema`` where it may hold no rows."""
+    use_utc(spark)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path) if path_exists(spark, path) else None
+
+
 def read_blocks_csv(spark: SparkSession, path: str) -> DataFrame:
     """The block CSV with declared column types; its header says which column is which."""
     use_utc(spark)

@@ -39,6 +39,15 @@ def test_mini_tickers_keep_positions_and_event_time(spark):
     assert rows[0].window_start == dt.datetime(2024, 3, 8, 15, 0, 0)
 
 
+def test_payloads_that_are_no_array_give_no_ticks(spark):
+    # Made-up frames that hold one bare object, and one array behind a blank.
+    ticker, trade = '{"E":1709910000000,"s":"BTCUSDT","c":"1"}', '{"T":"t","S":"AAA","p":1.0}'
+    frames = _frames(spark, [(1, "crypto_ws", T0, ticker), (2, "crypto_ws", T0, f" [{ticker}]"),
+                             (3, "stock_ws", T0, trade), (4, "stock_ws", T0, f"[{trade}]")])
+    assert [r.frame_id for r in fd.parse_mini_tickers(frames).collect()] == [2]
+    assert [r.frame_id for r in fd.parse_trades(frames).collect()] == [4]
+
+
 def test_bars_follow_the_daylight_saving_offset(spark):
     bars = spark.createDataFrame(
         [("AAA", "2024-03-08 09:30:00-05:00", 1.0), ("AAA", "2024-03-11 09:30:00-04:00", 2.0),
