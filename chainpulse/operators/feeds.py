@@ -81,28 +81,32 @@ def _filled(c: Column) -> Column:
     return c.isNotNull() & (F.length(c) > 0)
 
 
-def decode_quotes(frames: DataFrame) -> DataFrame:
-    """Quote-bus messages to ticks, one row per frame with a ``valid`` flag.
+def parse_quotes(messages: DataFrame) -> DataFrame:
+    """``messages`` with the tick that each quote-bus ``payload`` holds and a ``valid`` flag.
 
     A message is valid when it is a JSON object whose symbol, price,
     timestamp and type are present and non-empty, whose price is a number
     other than 0 (negatives are kept) and whose timestamp parses. Fields of
     rejected rows are NULL.
     """
-    q = F.from_json("payload", QUOTE)
-    msgs = (frames.where(F.col("feed") == "quote_bus")
-            .select("frame_id", q.alias("q")))
+    msgs = messages.withColumn("q", F.from_json("payload", QUOTE))
     price = F.when(F.col("q.price").rlike(JSON_NUMBER), F.col("q.price").try_cast("double"))
     ts = F.try_to_timestamp(F.col("q.timestamp"), F.lit(QUOTE_TIME_FORMAT))
     valid = (F.col("q").isNotNull() & _filled(F.col("q.symbol")) & _filled(F.col("q.type"))
              & _filled(F.col("q.timestamp")) & price.isNotNull() & (price != 0) & ts.isNotNull())
     valid = F.coalesce(valid, F.lit(False))
-    return msgs.select(
-        "frame_id", valid.alias("valid"),
-        F.when(valid, F.col("q.symbol")).alias("symbol"),
-        F.when(valid, F.col("q.type")).alias("type"),
-        F.when(valid, price).alias("avg_price"),
-        F.when(valid, ts).alias("window_start"))
+    return msgs.withColumns({
+        "valid": valid,
+        "symbol": F.when(valid, F.col("q.symbol")),
+        "type": F.when(valid, F.col("q.type")),
+        "avg_price": F.when(valid, price),
+        "window_start": F.when(valid, ts)}).drop("q")
+
+
+def decode_quotes(frames: DataFrame) -> DataFrame:
+    """Quote-bus frames to ticks, one row per frame (see ``parse_quotes``)."""
+    quotes = frames.where(F.col("feed") == "quote_bus").select("frame_id", "payload")
+    return parse_quotes(quotes).drop("payload")
 
 
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:

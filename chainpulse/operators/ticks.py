@@ -117,20 +117,20 @@ def to_metric_rows(wide: DataFrame, key: str, summary_time,
                        F.col("metric_value").cast("double").alias("metric_value"))
 
 
-def crypto_group_rows(per_symbol: DataFrame) -> DataFrame:
+def crypto_group_rows(per_symbol: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Category and quote metrics from per-symbol rows that carry ``category``,
-    ``quote``, ``price_sum``, ``tick_count`` and ``momentum``.
+    ``quote``, ``price_sum``, ``tick_count`` and ``momentum``, for each value of ``by``.
 
     Each symbol row is sent to its category group and its quote group in one
     aggregate, so the window is scanned and shuffled once for both.
     """
     keyed = per_symbol.select(
-        "symbol", "price_sum", "tick_count", "momentum",
+        *by, "symbol", "price_sum", "tick_count", "momentum",
         F.explode(F.array(
             F.struct(F.lit("category").alias("kind"), F.col("category").alias("group_key")),
             F.struct(F.lit("quote").alias("kind"), F.col("quote").alias("group_key")),
         )).alias("g"))
-    grouped = keyed.groupBy(F.col("g.kind").alias("kind"),
+    grouped = keyed.groupBy(*by, F.col("g.kind").alias("kind"),
                             F.col("g.group_key").alias("group_key")).agg(
         (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price"),
         F.avg("momentum").alias("avg_momentum"),
@@ -143,17 +143,17 @@ def crypto_group_rows(per_symbol: DataFrame) -> DataFrame:
     )).otherwise(F.array(
         F.struct(F.lit("symbol_count_by_quote").alias("metric_type"),
                  F.col("symbols").alias("metric_value"))))
-    return (grouped.select("group_key", F.explode(metric).alias("m"))
-            .select("group_key", "m.metric_type", "m.metric_value"))
+    return (grouped.select(*by, "group_key", F.explode(metric).alias("m"))
+            .select(*by, "group_key", "m.metric_type", "m.metric_value"))
 
 
-def sector_group_rows(per_symbol: DataFrame) -> DataFrame:
-    """Sector metrics from per-symbol rows that carry ``sector`` and sums."""
-    g = per_symbol.groupBy(F.col("sector").alias("group_key")).agg(
+def sector_group_rows(per_symbol: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sector metrics from per-symbol rows that carry ``sector`` and sums, for each value of ``by``."""
+    g = per_symbol.groupBy(*by, F.col("sector").alias("group_key")).agg(
         (F.sum("price_sum") / F.sum("tick_count")).alias("avg_price_by_sector"),
         F.avg("momentum").alias("avg_momentum_by_sector"),
         F.count(F.lit(1)).cast("double").alias("symbol_count_by_sector"))
-    return g.unpivot(["group_key"], ["avg_price_by_sector", "avg_momentum_by_sector",
+    return g.unpivot([*by, "group_key"], ["avg_price_by_sector", "avg_momentum_by_sector",
                                      "symbol_count_by_sector"], "metric_type", "metric_value")
 
 
@@ -211,6 +211,36 @@ def top_volatile(metrics: DataFrame, k: int = 10) -> DataFrame:
     return top_k(metrics, "price_range", k)
 
 
+def price_buckets(ticks: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Per type, symbol and ``width`` of time: what a longer window needs of its
+    priced ticks. Buckets of the same time can be put together in any order."""
+    priced = ticks.where(F.col("avg_price").isNotNull())
+    return priced.groupBy("type", "symbol", F.window("window_start", width).alias("w")).agg(
+        F.count(F.lit(1)).alias("tick_count"), F.sum("avg_price").alias("price_sum"),
+        F.max("avg_price").alias("max_price"), F.min("avg_price").alias("min_price"),
+        F.max(F.struct(F.col("window_start").alias("time"), F.col("avg_price").alias("price"))).alias("latest"),
+    ).withColumn("bucket_at", F.col("w.start")).drop("w")
+
+
+def sliding_metrics(buckets: DataFrame, length: str = "1 hour", every: str = "5 minutes") -> DataFrame:
+    """Per-symbol metrics of every window of ``length``, one starting each ``every``.
+
+    ``every`` is the width of the buckets. Each bucket, not each tick, goes to all
+    the windows that it lies in.
+    """
+    starts = F.sequence(F.col("bucket_at") - F.expr(f"INTERVAL {length}") + F.expr(f"INTERVAL {every}"),
+                        F.col("bucket_at"), F.expr(f"INTERVAL {every}"))
+    windows = buckets.withColumn("window_start_at", F.explode(starts)).groupBy("window_start_at", "type", "symbol").agg(
+        F.sum("tick_count").alias("tick_count"), F.sum("price_sum").alias("price_sum"),
+        F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"),
+        F.max("latest").alias("latest"))
+    average = F.col("price_sum") / F.col("tick_count")
+    return windows.select("window_start_at", "type", "symbol", "tick_count", "price_sum", average.alias("avg_price"),
+                          "max_price", "min_price", F.col("latest.price").alias("latest_price"),
+                          (F.col("max_price") - F.col("min_price")).alias("price_range"),
+                          (F.col("latest.price") - average).alias("momentum"))
+
+
 def crypto_daily_prices(ticks: DataFrame) -> DataFrame:
     """Per UTC day, symbol and type of crypto ticks: mean price (2 places),
     extremes, all rows counted, and the first and last tick times."""

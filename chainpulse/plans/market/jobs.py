@@ -172,7 +172,7 @@ def market_snapshot(win: DataFrame, meta: DataFrame, asset_type: str, as_of, log
     return Snapshot(appended, movers, volatile, quality)
 
 
-def _report(snapshot: Snapshot) -> DataFrame:
+def report(snapshot: Snapshot) -> DataFrame:
     """Log a snapshot's top lists and quality counts; return its appended rows."""
     log.info("top movers: %s", [(r.symbol, r.momentum) for r in snapshot.top_movers])
     log.info("top volatile: %s", [(r.symbol, r.price_range) for r in snapshot.top_volatile])
@@ -185,7 +185,7 @@ def crypto_market_snapshot(spark: SparkSession, root: str, as_of=None,
     """One crypto snapshot; returns the metric rows it appended."""
     win, at = window_ticks(spark, root, "crypto", as_of, lookback)
     log_dir = log_dir or f"{stage_folder(spark, 'metric_logs')}/crypto"
-    return _report(market_snapshot(win, crypto_pairs(spark, root), "crypto", at, log_dir))
+    return report(market_snapshot(win, crypto_pairs(spark, root), "crypto", at, log_dir))
 
 
 def stock_market_snapshot(spark: SparkSession, root: str, as_of=None,
@@ -193,7 +193,7 @@ def stock_market_snapshot(spark: SparkSession, root: str, as_of=None,
     """One US stock snapshot; returns the metric rows it appended."""
     win, at = window_ticks(spark, root, "us_stock", as_of, lookback)
     log_dir = log_dir or f"{stage_folder(spark, 'metric_logs')}/us_stock"
-    return _report(market_snapshot(win, stock_sectors(spark, root), "us_stock", at, log_dir))
+    return report(market_snapshot(win, stock_sectors(spark, root), "us_stock", at, log_dir))
 
 
 def crypto_daily_prices(spark: SparkSession, root: str) -> DataFrame:

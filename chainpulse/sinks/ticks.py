@@ -109,6 +109,11 @@ class TickStore:
             out = out.unionByName(p)
         return out
 
+    def unseen(self, ticks: DataFrame) -> DataFrame:
+        """The rows whose key the store does not hold; reads only the days they fall on."""
+        days = [r[0] for r in ticks.select(F.to_date("window_start")).distinct().collect() if r[0] is not None]
+        return new_keys_only(ticks, self._rows_on(days))
+
     def insert_new(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         """Append the batch's unseen keys.
 
@@ -122,11 +127,7 @@ class TickStore:
         deduped = _as_ticks(deduped).withColumn(PARTITION, F.to_date("window_start"))
         deduped = deduped.persist()
         try:
-            days = [r[0] for r in deduped.select(PARTITION).distinct().collect()
-                    if r[0] is not None]
-            if not days:
-                return
-            fresh = new_keys_only(deduped, self._rows_on(days))
+            fresh = self.unseen(deduped.where(F.col(PARTITION).isNotNull()))
             # Range-partitioning by day (then key) gives each task a contiguous
             # run of days, so a batch spanning many days writes few files per
             # day, and a day with a large share of the batch is still split.

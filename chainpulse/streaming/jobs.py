@@ -2,9 +2,9 @@
 
 Every job keeps a checkpoint, so a restart resumes where the last committed
 micro-batch ended: nothing is lost and nothing is processed twice. Sinks are
-idempotent as well (the tick store only appends unseen keys; the upsert log
-rewrites a batch's own folder), so a batch replayed after a failure changes
-nothing.
+idempotent as well (the tick store only appends unseen keys; price buckets and
+the message ledger keep a folder for each batch), so a batch replayed after a
+failure changes nothing.
 """
 
 from __future__ import annotations
@@ -14,22 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainpulse.operators import feeds as fd
-from chainpulse.sinks import TickStore
-
-METRIC_COLUMNS = ["tick_count", "avg_price", "max_price", "min_price", "latest_price",
-                  "price_range", "momentum"]
-
-
-def read_file_stream(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream; the schema is taken from the
-    files once if not given. New files landing in the folder are picked up
-    by later micro-batches."""
-    schema = schema or spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+from chainpulse.operators.ticks import price_buckets
+from chainpulse.sinks import TickStore, replace_table
+from chainpulse.sinks.ticks import first_per_key
+from chainpulse.sources.files import path_exists, stored_or_none
+from chainpulse.sources.tables import as_instant
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
@@ -46,12 +35,14 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(f"{base}.parque[t]")
 
 
-def read_topic_stream(spark: SparkSession, servers: str, topic: str = "stock_data") -> DataFrame:
-    """A message topic from its latest offset; yields the message text as ``payload``."""
+def read_topic_stream(spark: SparkSession, servers: str, topic: str = "stock_data",
+                      starting: str = "earliest") -> DataFrame:
+    """The messages of a topic of one partition, as ``ingest_messages`` takes them:
+    offset, arrival time and text."""
     return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic).option("startingOffsets", "latest").load()
-            .select(F.col("value").cast("string").alias("payload"),
-                    F.col("timestamp").alias("received_at")))
+            .option("subscribe", topic).option("startingOffsets", starting).load()
+            .select(F.col("offset").alias("message_offset"), F.col("timestamp").alias("received_at"),
+                    F.col("value").cast("string").alias("payload")))
 
 
 def _run(writer, trigger_once: bool):
@@ -61,14 +52,14 @@ def _run(writer, trigger_once: bool):
     return q
 
 
-def frame_ticks(batch: DataFrame, pairs: DataFrame,
-                sectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+def frame_ticks(batch: DataFrame, pairs: DataFrame, sectors: DataFrame,
+                decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Ticks of one batch of raw frames from all three feeds, with their
-    arrival order (frame id, position), and the rejected quote frames."""
+    arrival order (frame id, position), and the rejected quote frames.
+    ``decoded`` may hold the batch's quotes, if they have been decoded before."""
     crypto = fd.parse_mini_tickers(batch, pairs)
     stocks = fd.parse_trades(batch, sectors)
-    decoded = fd.decode_quotes(batch)
-    quotes, rejected = fd.split_decoded(decoded)
+    quotes, rejected = fd.split_decoded(fd.decode_quotes(batch) if decoded is None else decoded)
     quotes = quotes.withColumn("position", F.lit(0))
     cols = ["frame_id", "position", "symbol", "type", "avg_price", "window_start"]
     ticks = (crypto.select(*cols).unionByName(stocks.select(*cols))
@@ -85,17 +76,71 @@ def ingest_ticks(frames: DataFrame, store: TickStore, pairs: DataFrame, sectors:
     Lateness is unbounded: the store's key check, not a watermark, decides
     what is new, so a frame arriving hours late still inserts its unseen keys
     and a replayed frame inserts nothing. Rejected quote messages go to
-    ``quarantine``.
+    ``quarantine``. Each micro-batch is read and parsed once.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        ticks, rejected = frame_ticks(batch, pairs, sectors)
-        store.insert_new(ticks, order=["frame_id", "position"])
-        rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        batch = batch.persist()
+        decoded = fd.decode_quotes(batch).persist()
+        try:
+            ticks, rejected = frame_ticks(batch, pairs, sectors, decoded)
+            store.insert_new(ticks, order=["frame_id", "position"])
+            rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+        finally:
+            decoded.unpersist()
+            batch.unpersist()
 
     writer = frames.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, trigger_once)
 
 
+LEDGER = (T.StructType().add("message_offset", "long").add("received_at", "timestamp")
+          .add("payload", "string").add("outcome", "string"))
+
+
+def message_outcomes(messages: DataFrame, store: TickStore) -> DataFrame:
+    """``messages`` with their ticks and an ``outcome``: 'rejected' if invalid,
+    'stored' for the first message of a key that ``store`` lacks, else 'duplicate'.
+
+    Only the first offset of each key is compared with the store, and outcomes go
+    back to the messages by offset, so a quote repeated a million times is no
+    hot key.
+    """
+    first = first_per_key(messages.where("valid"), ["message_offset"], payload=["message_offset"])
+    fresh = store.unseen(first).select("message_offset", F.lit(True).alias("fresh"))
+    outcome = (F.when(~F.col("valid"), "rejected").when(F.col("fresh"), "stored").otherwise("duplicate"))
+    return messages.join(fresh, "message_offset", "left").withColumn("outcome", outcome).drop("fresh", "valid")
+
+
+def ingest_messages(messages: DataFrame, store: TickStore, ledger: str, checkpoint: str,
+                    trigger_once: bool = True):
+    """Merge a topic of quotes into the tick store and account for every message.
+
+    ``messages`` hold ``message_offset``, ``received_at`` and ``payload`` and come in
+    offset order. Outcomes are settled in the ledger before the store changes. A
+    micro-batch that is run again after a failure finds them there and only
+    repeats the insert, which adds nothing twice; judged anew, its own messages would
+    look like duplicates. Rejected messages stay in the ledger with their text.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        spark, settled = batch.sparkSession, f"{ledger}/batch_id={batch_id}"
+        if not path_exists(spark, settled):
+            parsed = fd.parse_quotes(batch).persist()
+            try:
+                replace_table(message_outcomes(parsed, store), settled)
+            finally:
+                parsed.unpersist()
+        store.insert_new(spark.read.parquet(settled).where("outcome = 'stored'"), order=["message_offset"])
+
+    writer = messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger_once)
+
+
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
+    """One row per message so far, with its outcome."""
+    rows = stored_or_none(spark, ledger, LEDGER)
+    return rows if rows is not None else spark.createDataFrame([], LEDGER)
+
+
 def publish_quotes(ticks: DataFrame, sink: str, checkpoint: str, indices: DataFrame | None = None,
                    servers: str | None = None, trigger_once: bool = True):
     """Publish quote-bus messages of a tick stream, without keys.
@@ -132,37 +177,34 @@ def window_metrics(ticks: DataFrame, length: str = "1 hour", every: str = "5 min
                       (F.col("latest_price") - F.col("avg_price")).alias("momentum"))
 
 
-def trailing_metrics(ticks: DataFrame, out: str, checkpoint: str, asset_type: str = "crypto",
-                     length: str = "1 hour", every: str = "5 minutes",
-                     lateness: str | None = None, trigger_once: bool = True):
-    """Trailing-window symbol metrics over a tick stream.
+def closed_windows(ticks: DataFrame, out: str, checkpoint: str, lateness: str, asset_type: str = "crypto",
+                   length: str = "1 hour", every: str = "5 minutes", trigger_once: bool = True):
+    """Trailing-window symbol metrics, each window written once, as soon as no
+    tick less than ``lateness`` late can change it. Later ticks are not counted."""
+    rows = as_instant(ticks.where(F.col("type") == asset_type), "window_start")
+    metrics = window_metrics(rows.withWatermark("window_start", lateness), length, every)
+    writer = metrics.writeStream.outputMode("append").format("parquet").option("path", out)
+    return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
 
-    With ``lateness`` a watermark bounds the state and closed windows are
-    appended once. Without it every tick counts however late it is: changed
-    windows are written per micro-batch to an upsert log under ``out`` and
-    ``read_upsert_log`` returns the latest version of each window.
-    """
-    rows = ticks.where(F.col("type") == asset_type)
-    if isinstance(rows.schema["window_start"].dataType, T.TimestampNTZType):
-        rows = rows.withColumn("window_start", F.col("window_start").cast("timestamp"))
-    if lateness:
-        metrics = window_metrics(rows.withWatermark("window_start", lateness), length, every)
-        writer = (metrics.writeStream.outputMode("append").format("parquet")
-                  .option("path", f"{out}/closed"))
-    else:
-        metrics = window_metrics(rows, length, every)
 
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
+def collect_buckets(ticks: DataFrame, out: str, checkpoint: str, every: str = "5 minutes",
+                    trigger_once: bool = True):
+    """Keep sums of the priced ticks per symbol and ``every`` of time under ``out``.
+
+    The stream itself holds no state, however late ticks may come: a late one adds
+    to its bucket with the micro-batch that brings it. Windows of any length are
+    put together when they are read (``read_buckets``, ``sliding_metrics``).
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        price_buckets(batch, every).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-        writer = metrics.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = as_instant(ticks, "window_start").writeStream.foreachBatch(add)
     return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
 
 
-def read_upsert_log(spark: SparkSession, out: str,
-                    key=("window_start_at", "symbol")) -> DataFrame:
-    """The latest written version of each window from the upsert log."""
-    log = spark.read.parquet(f"{out}/updates")
-    latest = F.max_by(F.struct(*METRIC_COLUMNS), F.col("batch_id")).alias("m")
-    return log.groupBy(*key).agg(latest).select(*key, *[F.col(f"m.{c}").alias(c)
-                                                       for c in METRIC_COLUMNS])
+def read_buckets(spark: SparkSession, out: str, since: str | None = None, until: str | None = None) -> DataFrame:
+    """The buckets from ``since`` up to ``until`` (UTC). A live reader asks for the last hour."""
+    buckets = spark.read.parquet(out)
+    if since is not None:
+        buckets = buckets.where(F.col("bucket_at") >= F.lit(since).cast("timestamp"))
+    return buckets if until is None else buckets.where(F.col("bucket_at") < F.lit(until).cast("timestamp"))
