@@ -103,13 +103,16 @@ def with_numeric_anomaly(df: DataFrame) -> DataFrame:
                          F.when(F.col("is_anomaly"), F.lit(1.0)).otherwise(F.lit(0.0)))
 
 
-def model_rows(df: DataFrame, label: str, features: Sequence[str] = MODEL_FEATURES,
-               extra: Sequence[str] = ()) -> DataFrame:
-    """Rows a model can use: no NULL or NaN in any feature, the label or ``extra``."""
+def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with no NULL or NaN in any of ``cols``, which may include ``is_anomaly_numeric``."""
     out = with_numeric_anomaly(df) if "is_anomaly_numeric" not in df.columns else df
-    cols = list(features) + [label] + list(extra)
-    cond = None
+    cond = F.lit(True)
     for c in cols:
-        ok = F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-        cond = ok if cond is None else cond & ok
+        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
     return out.where(cond)
+
+
+def model_rows(df: DataFrame, label: str, features: Sequence[str] = MODEL_FEATURES,
+               extra: Sequence[str] = ()) -> DataFrame:
+    """Rows a model can use: no NULL or NaN in any feature, the label or ``extra``."""
+    return complete_rows(df, [*features, label, *extra])

@@ -2,13 +2,15 @@
 
 Models are fitted with MLlib pipelines (assembler, optional scaler, estimator);
 evaluation is done with plain aggregates so metrics are exact and identical
-however the predictions are partitioned. Fitted models are not stored.
+however the predictions are partitioned.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -79,6 +81,42 @@ def fit_regressor(train: DataFrame, label: str, kind: str,
     return Pipeline(stages=stages + [make_regressor(kind, label, **overrides)]).fit(train)
 
 
+def time_folds(rows: DataFrame, folds: int = 3, order: str = "hour_bucket") -> list[tuple[DataFrame, DataFrame]]:
+    """Training and validation rows of each fold, in time order.
+
+    The rows fall into ``folds + 1`` stretches of equal length. Each fold trains on
+    all stretches up to one and validates on the next, so nothing is ever judged
+    by what came after it.
+    """
+    part = F.ntile(folds + 1).over(Window.orderBy(order))
+    parted = rows.withColumn("_part", part)
+    return [(parted.where(F.col("_part") <= k).drop("_part"), parted.where(F.col("_part") == k + 1).drop("_part"))
+            for k in range(1, folds + 1)]
+
+
+def choose_settings(train: DataFrame, label: str, kind: str, candidates: Sequence[dict], folds: int = 3) -> dict:
+    """The candidate with the lowest mean RMSE over folds in time order; of
+    equals the first. The fits run side by side, since each is many small jobs."""
+    parts = [(a.persist(), b.persist()) for a, b in time_folds(train, folds)]
+    spark = train.sparkSession
+
+    def score(job: tuple[int, int]) -> float:
+        fitted, validated = parts[job[1]]
+        model = fit_regressor(fitted, label, kind, **candidates[job[0]])
+        return regression_metrics(model.transform(validated), label, "prediction").first()["rmse"]
+
+    jobs = [(c, f) for c in range(len(candidates)) for f in range(folds)]
+    try:
+        with ThreadPoolExecutor(min(len(jobs), spark.sparkContext.defaultParallelism)) as pool:
+            scores = list(pool.map(inheritable_thread_target(spark)(score), jobs))
+    finally:
+        for a, b in parts:
+            a.unpersist()
+            b.unpersist()
+    means = [sum(scores[c * folds:(c + 1) * folds]) / folds for c in range(len(candidates))]
+    return candidates[means.index(min(means))]
+
+
 def class_predictions(model: PipelineModel, test: DataFrame, label: str) -> DataFrame:
     """``hour_bucket, market_close, label, prediction, probability`` where
     ``probability`` is that of class 1 and the prediction is 1.0 exactly when
@@ -111,22 +149,29 @@ def confusion_metrics(pred: DataFrame, label: str = "label",
     return out.withColumn("f1_positive", _ratio(2 * pr * rc, pr + rc))
 
 
-def exact_auc(pred: DataFrame, label: str = "label", score: str = "probability") -> DataFrame:
+def exact_auc(pred: DataFrame, label: str = "label", score: str = "probability",
+              ranges: int = 256) -> DataFrame:
     """Exact ROC AUC, tied scores counted as half; NULL if a class is absent.
 
-    Rows are first counted per distinct score (a partial aggregate), then a
-    running sum over the distinct scores gives, for each score, the negatives
-    ranked below it. The running sum orders the distinct scores in one task;
-    for millions of distinct scores, ``BinaryClassificationEvaluator`` with a
-    bounded ``numBins`` is the distributed alternative.
+    Rows are first counted per distinct score. Approximate quantiles cut the scores
+    into ``ranges``; running sums within each range, plus the totals of the ranges
+    below it, give the negatives ranked below each score. So many scores are
+    ordered by many tasks, and only the totals meet in one.
     """
     y = F.col(label)
     per_score = pred.groupBy(F.col(score).alias("s")).agg(
         F.count_if(y == 1).cast("double").alias("pos"),
         F.count_if(y != 1).cast("double").alias("neg"))
-    below = F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.withColumn("neg_below", F.coalesce(below, F.lit(0.0)))
-    area = ranked.agg(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("a"),
+    cuts = per_score.select(F.percentile_approx("s", [k / ranges for k in range(1, ranges)], 10 * ranges)).scalar()
+    per_score = per_score.withColumn("cuts", cuts).withColumn(
+        "part", F.size(F.filter("cuts", lambda cut: cut < F.col("s")))).drop("cuts")
+    earlier = F.sum("neg_part").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    totals = (per_score.groupBy("part").agg(F.sum("neg").alias("neg_part"))
+              .select("part", F.coalesce(earlier, F.lit(0.0)).alias("neg_earlier")))
+    within = F.sum("neg").over(Window.partitionBy("part").orderBy("s").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = per_score.withColumn("neg_within", F.coalesce(within, F.lit(0.0))).join(totals, "part")
+    below = F.col("neg_earlier") + F.col("neg_within")
+    area = ranked.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("a"),
                       F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     return area.select(F.when((F.col("p") > 0) & (F.col("n") > 0),
                               F.col("a") / (F.col("p") * F.col("n"))).alias("auc"))

@@ -211,18 +211,20 @@ def top_volatile(metrics: DataFrame, k: int = 10) -> DataFrame:
     return top_k(metrics, "price_range", k)
 
 
-def price_buckets(ticks: DataFrame, width: str = "5 minutes") -> DataFrame:
+def price_buckets(ticks: DataFrame, width: str = "5 minutes", unique_times: bool = False) -> DataFrame:
     """Per type, symbol and ``width`` of time: what a longer window needs of its
-    priced ticks. Buckets of the same time can be put together in any order."""
+    priced ticks. Buckets of the same time can be put together in any order.
+    ``unique_times`` promises one price per symbol and time (see ``_latest``)."""
     priced = ticks.where(F.col("avg_price").isNotNull())
     return priced.groupBy("type", "symbol", F.window("window_start", width).alias("w")).agg(
         F.count(F.lit(1)).alias("tick_count"), F.sum("avg_price").alias("price_sum"),
         F.max("avg_price").alias("max_price"), F.min("avg_price").alias("min_price"),
-        F.max(F.struct(F.col("window_start").alias("time"), F.col("avg_price").alias("price"))).alias("latest"),
+        _latest(unique_times=unique_times).alias("latest_price"), F.max("window_start").alias("latest_at"),
     ).withColumn("bucket_at", F.col("w.start")).drop("w")
 
 
-def sliding_metrics(buckets: DataFrame, length: str = "1 hour", every: str = "5 minutes") -> DataFrame:
+def sliding_metrics(buckets: DataFrame, length: str = "1 hour", every: str = "5 minutes",
+                    unique_times: bool = False) -> DataFrame:
     """Per-symbol metrics of every window of ``length``, one starting each ``every``.
 
     ``every`` is the width of the buckets. Each bucket, not each tick, goes to all
@@ -233,12 +235,12 @@ def sliding_metrics(buckets: DataFrame, length: str = "1 hour", every: str = "5
     windows = buckets.withColumn("window_start_at", F.explode(starts)).groupBy("window_start_at", "type", "symbol").agg(
         F.sum("tick_count").alias("tick_count"), F.sum("price_sum").alias("price_sum"),
         F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price"),
-        F.max("latest").alias("latest"))
+        _latest("latest_price", "latest_at", unique_times).alias("latest_price"))
     average = F.col("price_sum") / F.col("tick_count")
     return windows.select("window_start_at", "type", "symbol", "tick_count", "price_sum", average.alias("avg_price"),
-                          "max_price", "min_price", F.col("latest.price").alias("latest_price"),
+                          "max_price", "min_price", "latest_price",
                           (F.col("max_price") - F.col("min_price")).alias("price_range"),
-                          (F.col("latest.price") - average).alias("momentum"))
+                          (F.col("latest_price") - average).alias("momentum"))
 
 
 def crypto_daily_prices(ticks: DataFrame) -> DataFrame:

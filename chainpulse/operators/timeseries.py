@@ -9,7 +9,9 @@ always run after aggregation, on at most one row per bucket and series.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -213,8 +215,7 @@ def quantile_threshold(df: DataFrame, col: str, q: float = 0.75,
     approximate percentile with accuracy 1/relative_error. No values gives NULL.
 
     The exact form keeps a count per distinct value in one buffer, which suits
-    an aggregated series (one row per hour); for raw facts use the
-    approximate form, whose sketch has a fixed size.
+    an aggregated series (one row per hour); ``exact_quantile`` does without it.
     """
     c = F.col(col)
     if relative_error == 0:
@@ -224,6 +225,34 @@ def quantile_threshold(df: DataFrame, col: str, q: float = 0.75,
     return df.agg(F.percentile_approx(c, q, accuracy).cast("double").alias("threshold"))
 
 
+def exact_quantile(df: DataFrame, col: str, q: float = 0.75, few: int = 1_000_000) -> DataFrame:
+    """The result of ``quantile_threshold`` with no relative error, for any number of values.
+
+    Approximate quantiles bracket the wanted rank, and one count tells which side
+    of the bracket, or which part inside it, holds the rank. Only that part is
+    looked at again, until it has at most ``few`` values, which are then sorted.
+    The bracket's own values drop out each time, so equal values cannot stall it.
+    """
+    values = df.select(F.col(col).cast("double").alias("threshold")).where("threshold IS NOT NULL")
+    v, n = F.col("threshold"), values.count()
+    if n == 0:
+        return df.sparkSession.createDataFrame([(None,)], "threshold double")
+    # The first rank whose share of all values reaches q; exact in decimal, as q is written.
+    rank = max(math.ceil(Fraction(str(q)) * n), 1)
+    while n > few:
+        near = [min(max((rank + side * n / 1000) / n, 0), 1) for side in (-1, 1)]
+        low, high = values.select(F.percentile_approx("threshold", near, 10_000)).first()[0]
+        parts = [v < low, v == low, (v > low) & (v < high), (v == high) & (v > low), v > high]
+        for part, size in zip(parts, values.agg(*[F.count_if(part) for part in parts]).first()):
+            if rank <= size:
+                break
+            rank -= size
+        values, n = values.where(part), size
+        if part is parts[1] or part is parts[3]:
+            return df.sparkSession.createDataFrame([(low if part is parts[1] else high,)], "threshold double")
+    return values.orderBy("threshold").offset(rank - 1).limit(1)
+
+
 def realized_volatility(df: DataFrame, returns: str = "market_return_1h", horizon: int = 24,
                         order: str = "hour_bucket", by: Sequence[str] = (),
                         name: str = "realized_volatility_24h", ahead: bool = True) -> DataFrame:

@@ -110,8 +110,9 @@ def forward_labels(spark: SparkSession, root: str, symbol: str = "BTCUSDT") -> D
 def spike_threshold_exact(spark: SparkSession, root: str, symbol: str = "BTCUSDT",
                           q: float = 0.75) -> DataFrame:
     """Exact q-quantile of the forward absolute return over all joined hours."""
-    return ts.quantile_threshold(labelled_series(spark, root, symbol),
-                                 "next_24h_abs_return", q, 0)
+    returns = labelled_series(spark, root, symbol).select("next_24h_abs_return")
+    stored = write_stage(returns, f"{stage_folder(spark, 'spike_threshold')}/returns")
+    return ts.exact_quantile(stored, "next_24h_abs_return", q)
 
 
 def spike_threshold_approx(spark: SparkSession, root: str, symbol: str = "BTCUSDT",

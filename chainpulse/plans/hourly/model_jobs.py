@@ -57,6 +57,7 @@ def _has_rows(df: DataFrame) -> bool:
 
 CLASS_PREDICTION_SCHEMA = ("hour_bucket timestamp, market_close double, label double, "
                            "prediction double, probability double")
+CLASS_PREDICTION_COLUMNS = ["hour_bucket", "market_close", "label", "prediction", "probability"]
 
 
 # ---------------------------------------------------------------- rule-based
@@ -334,19 +335,35 @@ def _publish(spark: SparkSession, rows: DataFrame, table: str, target: str | Non
 
 
 def spike_prediction_publish(spark: SparkSession, root: str, target: str | None = None,
-                             dataset: str | None = None) -> DataFrame:
-    """Replace the spike prediction table with the boosted-tree predictions."""
-    rows = spike_predictions_table(spike_boosted_classifier(spark, root, dataset))
-    return _publish(spark, rows, "hourly_volatility_spike_predictions", target)
+                             dataset: str | None = None, predictions: str | None = None) -> DataFrame:
+    """Replace the spike prediction table with the boosted-tree predictions:
+    those stored at ``predictions``, or else of a model fitted now."""
+    pred = (read_stage(spark, predictions, CLASS_PREDICTION_COLUMNS) if predictions
+            else spike_boosted_classifier(spark, root, dataset))
+    return _publish(spark, spike_predictions_table(pred), "hourly_volatility_spike_predictions", target)
 
 
 def volatility_prediction_publish(spark: SparkSession, root: str, model: str = "GBTRegressor",
-                                  target: str | None = None,
-                                  dataset: str | None = None) -> DataFrame:
-    """Replace the volatility prediction table with one regressor's output."""
+                                  target: str | None = None, dataset: str | None = None,
+                                  predictions: str | None = None) -> DataFrame:
+    """Replace the volatility prediction table with one regressor's output: the
+    set that ``predictions`` holds for it, or else that of a model fitted now."""
+    if predictions:
+        return publish_stored_predictions(spark, predictions, model, target)
     pred = regressor_predictions(regressor_split(load_dataset(spark, root, dataset)), model)
-    return _publish(spark, volatility_predictions_table(pred, model),
-                    "hourly_realized_volatility_predictions", target)
+    return _publish(spark, volatility_predictions_table(pred, model), VOLATILITY_TABLE, target)
+
+
+VOLATILITY_TABLE = "hourly_realized_volatility_predictions"
+
+
+def publish_stored_predictions(spark: SparkSession, folder: str, model: str,
+                               target: str | None = None) -> DataFrame:
+    """Replace the volatility prediction table with the set of ``model`` from a
+    folder that holds one set per model. Nothing is fitted; a missing set, or one
+    that lacks a column, is an error and leaves the table as it is."""
+    pred = read_stage(spark, f"{folder.rstrip('/')}/{model}", REGRESSION_COLUMNS)
+    return _publish(spark, volatility_predictions_table(pred, model), VOLATILITY_TABLE, target)
 
 
 def spike_panels(published: DataFrame) -> DataFrame:
@@ -371,27 +388,27 @@ def risk_panels(published: DataFrame) -> DataFrame:
         "predicted_high_risk", "actual_high_volatility").orderBy("time")
 
 
-def spike_panel_series(spark: SparkSession, root: str,
-                       dataset: str | None = None) -> DataFrame:
-    return spike_panels(spike_prediction_publish(spark, root, dataset=dataset))
+def spike_panel_series(spark: SparkSession, root: str, dataset: str | None = None,
+                       predictions: str | None = None) -> DataFrame:
+    """Panels over the spike predictions, published first (see ``spike_prediction_publish``)."""
+    return spike_panels(spike_prediction_publish(spark, root, dataset=dataset, predictions=predictions))
 
 
-def risk_panel_series(spark: SparkSession, root: str,
-                      dataset: str | None = None) -> DataFrame:
-    return risk_panels(volatility_prediction_publish(spark, root, dataset=dataset))
+def risk_panel_series(spark: SparkSession, root: str, dataset: str | None = None,
+                      predictions: str | None = None) -> DataFrame:
+    """Panels over the volatility predictions, published first (see ``volatility_prediction_publish``)."""
+    return risk_panels(volatility_prediction_publish(spark, root, dataset=dataset, predictions=predictions))
 
 
 def hourly_risk_end_to_end(spark: SparkSession, root: str, symbol: str = "BTCUSDT") -> DataFrame:
-    """The whole hourly job: dataset stage, both model comparisons, and the
-    published spike and volatility predictions. Returns the published
+    """The whole hourly job: dataset stage, both model comparisons, and the spike
+    and volatility predictions that these stored, published. Returns the published
     volatility-risk rows, the job's final product."""
     out_dir = stage_folder(spark, "hourly_risk")
     dataset = hourly_risk_dataset(spark, root, symbol, f"{out_dir}/dataset")
     compare_classifiers(dataset, f"{out_dir}/classifiers")
     compare_regressors(dataset, f"{out_dir}/regressors")
-    spikes = classifier_predictions(dataset, SPIKE_LABEL, "GBTClassifier")
-    replace_table(spike_predictions_table(spikes), f"{out_dir}/serving/spike_predictions")
-    vol = regressor_predictions(regressor_split(dataset), "GBTRegressor")
-    target = f"{out_dir}/serving/volatility_predictions"
-    replace_table(volatility_predictions_table(vol, "GBTRegressor"), target)
-    return spark.read.parquet(target)
+    spike_prediction_publish(spark, root, f"{out_dir}/serving/spike_predictions",
+                             predictions=f"{out_dir}/classifiers/predictions/{SPIKE_LABEL}/GBTClassifier")
+    return volatility_prediction_publish(spark, root, target=f"{out_dir}/serving/volatility_predictions",
+                                         predictions=f"{out_dir}/regressors/predictions")

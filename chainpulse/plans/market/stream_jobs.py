@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.operators import ticks as tk
 from chainpulse.plans.common import crypto_pairs, stage_folder, stock_sectors, ticks
-from chainpulse.plans.market.jobs import LOOKBACK, market_snapshot, report, resolve_as_of
+from chainpulse.plans.market.jobs import LOOKBACK, UNIQUE_TIMES, market_snapshot, report, resolve_as_of
 from chainpulse.sinks import TickStore
 from chainpulse.sources.tables import as_instant
 from chainpulse.streaming import jobs as stream
@@ -55,8 +55,9 @@ def quote_topic_ingest_stream(spark: SparkSession, root: str, work: str | None =
 def trailing_windows(spark: SparkSession, root: str, work: str | None) -> DataFrame:
     """Per-symbol metrics of every trailing hour, over the stored ticks as a stream."""
     work = work or stage_folder(spark, "trailing_metrics")
-    stream.collect_buckets(stream.read_table_stream(spark, root, "price_ticks"), f"{work}/buckets", f"{work}/checkpoint")
-    return tk.sliding_metrics(stream.read_buckets(spark, f"{work}/buckets"))
+    source = stream.read_table_stream(spark, root, "price_ticks")
+    stream.collect_buckets(source, f"{work}/buckets", f"{work}/checkpoint", unique_times=UNIQUE_TIMES)
+    return tk.sliding_metrics(stream.read_buckets(spark, f"{work}/buckets"), unique_times=UNIQUE_TIMES)
 
 
 def trailing_hour_metrics_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -138,7 +138,7 @@ def ingest_messages(messages: DataFrame, store: TickStore, ledger: str, checkpoi
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """One row per message so far, with its outcome."""
     rows = stored_or_none(spark, ledger, LEDGER)
-    return rows if rows is not None else spark.createDataFrame([], LEDGER)
+    return rows.select(LEDGER.names) if rows is not None else spark.createDataFrame([], LEDGER)
 
 
 def publish_quotes(ticks: DataFrame, sink: str, checkpoint: str, indices: DataFrame | None = None,
@@ -188,7 +188,7 @@ def closed_windows(ticks: DataFrame, out: str, checkpoint: str, lateness: str, a
 
 
 def collect_buckets(ticks: DataFrame, out: str, checkpoint: str, every: str = "5 minutes",
-                    trigger_once: bool = True):
+                    unique_times: bool = False, trigger_once: bool = True):
     """Keep sums of the priced ticks per symbol and ``every`` of time under ``out``.
 
     The stream itself holds no state, however late ticks may come: a late one adds
@@ -196,7 +196,7 @@ def collect_buckets(ticks: DataFrame, out: str, checkpoint: str, every: str = "5
     put together when they are read (``read_buckets``, ``sliding_metrics``).
     """
     def add(batch: DataFrame, batch_id: int) -> None:
-        price_buckets(batch, every).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        price_buckets(batch, every, unique_times).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     writer = as_instant(ticks, "window_start").writeStream.foreachBatch(add)
     return _run(writer.option("checkpointLocation", checkpoint), trigger_once)
