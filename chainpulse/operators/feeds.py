@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chainpulse.operators.joins import bounded_broadcast
 
 MINI_TICKER = T.ArrayType(T.StructType([
     T.StructField("s", T.StringType()),
@@ -39,8 +38,7 @@ TICK_COLUMNS = ["frame_id", "position", "symbol", "type", "avg_price", "window_s
 def _in_watchlist(items: DataFrame, watchlist: DataFrame | None) -> DataFrame:
     if watchlist is None:
         return items
-    wl = bounded_broadcast(watchlist.select("symbol").distinct())
-    return items.join(wl, "symbol", "left_semi")
+    return items.join(watchlist.select("symbol"), "symbol", "left_semi")
 
 
 def _json_array(kind: T.ArrayType) -> Column:
@@ -122,8 +120,7 @@ def encode_quotes(ticks: DataFrame, indices: DataFrame | None = None) -> DataFra
     rows = ticks.where(F.col("type").isin("hk_stock", "index") & F.col("avg_price").isNotNull())
     if indices is None:
         indices = ticks.where(F.col("type") == "index").select("symbol").distinct()
-    marks = bounded_broadcast(indices.select("symbol").distinct()
-                              .withColumn("_index", F.lit(True)))
+    marks = indices.select("symbol").distinct().withColumn("_index", F.lit(True))
     rows = rows.join(marks, "symbol", "left")
     kind = F.when(F.col("_index"), F.lit("index")).otherwise(F.lit("hk_stock"))
     message = F.to_json(F.struct(

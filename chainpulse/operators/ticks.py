@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainpulse.functions import split_symbol
-from chainpulse.operators.joins import bounded_broadcast
 
 METRIC_TYPES = ["avg_price", "max_price", "min_price", "latest_price", "price_range", "momentum"]
 
@@ -48,10 +47,8 @@ def enrich_crypto(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
     Listed pairs take their attributes from ``pairs``; an unlisted symbol is
     split by its quote suffix.
     """
-    meta = bounded_broadcast(pairs.select("symbol", F.col("base").alias("_b"),
-                                          F.col("quote").alias("_q"),
-                                          F.col("category").alias("_c"),
-                                          F.lit(True).alias("_listed")))
+    meta = pairs.select("symbol", F.col("base").alias("_b"), F.col("quote").alias("_q"),
+                        F.col("category").alias("_c"), F.lit(True).alias("_listed"))
     priced = ticks.where(F.col("avg_price").isNotNull())
     joined = priced.join(meta, "symbol", "left")
     parts = split_symbol(F.col("symbol"))
@@ -65,8 +62,7 @@ def enrich_crypto(ticks: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def enrich_stocks(ticks: DataFrame, sectors: DataFrame) -> DataFrame:
     """Drop NULL prices and attach ``sector``, 'unknown' for unlisted symbols."""
-    meta = bounded_broadcast(sectors.select("symbol", F.col("sector").alias("_s"),
-                                            F.lit(True).alias("_listed")))
+    meta = sectors.select("symbol", F.col("sector").alias("_s"), F.lit(True).alias("_listed"))
     priced = ticks.where(F.col("avg_price").isNotNull())
     return (priced.join(meta, "symbol", "left")
             .withColumns({"sector": F.coalesce(F.col("_s"), F.lit("unknown")),
@@ -179,8 +175,7 @@ def sector_metrics(enriched: DataFrame, unique_times: bool = False) -> DataFrame
 def tick_quality(window_ticks: DataFrame, meta: DataFrame) -> DataFrame:
     """One row: ticks scanned, ticks with a NULL price, priced ticks of
     unlisted symbols, and ticks kept (priced)."""
-    listed = bounded_broadcast(meta.select("symbol").distinct()
-                               .withColumn("_listed", F.lit(True)))
+    listed = meta.select("symbol").distinct().withColumn("_listed", F.lit(True))
     flagged = window_ticks.join(listed, "symbol", "left")
     priced = F.col("avg_price").isNotNull()
     return flagged.agg(

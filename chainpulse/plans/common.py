@@ -12,9 +12,6 @@ from chainpulse.schemas import BLOCK_SCHEMA, conform
 from chainpulse.session import run_folder
 from chainpulse.sources.tables import metric_log_table, read_table, ticks_table
 
-TX_USED = ("hash", "block_number", "block_timestamp", "date", "size", "fee",
-           "input_value", "output_value")
-
 
 def transactions(spark: SparkSession, root: str, start: str | None = None,
                  days: int | None = None) -> DataFrame:

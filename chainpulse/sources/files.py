@@ -145,14 +145,18 @@ def kline_page_rows(pages: DataFrame) -> DataFrame:
 
 
 def read_kline_pages(spark: SparkSession, path: str, symbol: str) -> DataFrame:
-    """Landed pages of one symbol, one JSON body per line of text files; the
-    file's modification time stands for the fetch time."""
-    return (spark.read.format("text").load(path)
-            .select(F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.file_modification_time").alias("fetched_at"),
-                    F.col("value").alias("body"))
-            .withColumn("page_id", F.xxhash64("file", "body"))
-            .select("page_id", F.lit(symbol).alias("symbol"), "fetched_at", "body"))
+    """Landed pages of one symbol, one JSON body per line of text files.
+
+    The file's modification time stands for the fetch time. ``page_id`` grows from
+    line to line, so of overlapping pages in one file the later one wins. Files are
+    read whole; each holds the pages of one download.
+    """
+    lines = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_modification_time").alias("fetched_at"), "value")
+             .select("file", "fetched_at", F.posexplode(F.split("value", "\r?\n")).alias("line", "body")))
+    page = F.shiftleft(F.hash("file").cast("long"), 32) + F.col("line")
+    return lines.where("body <> ''").select(page.alias("page_id"), F.lit(symbol).alias("symbol"), "fetched_at", "body")
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,

@@ -1,11 +1,13 @@
-"""Session helpers and the size-checked broadcast."""
+"""Session helpers, and joins with tables of symbols."""
 
 from __future__ import annotations
 
 import contextlib
 import io
 
-from chainpulse.operators.joins import bounded_broadcast
+from pyspark.sql import functions as F
+
+from chainpulse.operators.ticks import enrich_stocks
 from chainpulse.session import checkpoint_root, run_folder
 
 
@@ -16,16 +18,14 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
-def test_broadcast_only_within_the_bound(spark):
-    facts = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def test_small_tables_are_broadcast_and_large_ones_shuffled(spark, tmp_path):
+    spark.range(1000).select(F.concat(F.lit("S"), "id").alias("symbol"), F.lit("tech").alias("sector")).write.parquet(f"{tmp_path}/s")
+    sectors = spark.read.parquet(f"{tmp_path}/s")
+    ticks = spark.range(50).select(F.concat(F.lit("S"), "id").alias("symbol"), F.lit(1.0).alias("avg_price"))
+    assert "BroadcastHashJoin" in _plan(enrich_stocks(ticks, sectors))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        hinted = facts.join(bounded_broadcast(small, max_rows=10), "k")
-        assert "BroadcastHashJoin" in _plan(hinted)
-        unhinted = facts.join(bounded_broadcast(small, max_rows=9), "k")
-        assert "BroadcastHashJoin" not in _plan(unhinted)
-        assert hinted.count() == unhinted.count() == 10
+        assert "BroadcastHashJoin" not in _plan(enrich_stocks(ticks, sectors))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -125,6 +125,14 @@ def test_partition_overwrite_is_dynamic(spark, tmp_path):
     assert got == [(1, "x"), (9, "y")]
 
 
+def test_the_later_of_overlapping_pages_in_a_file_wins(spark, tmp_path):
+    # Made-up pages that disagree about one day; the last line is right.
+    page = '[[1704067200000,"1","2","1","{}","5",1704153599999,"5",3,"1","1","0"]]'
+    (tmp_path / "pages.txt").write_text("\n".join(page.format(close) for close in (10, 30, 20)) + "\n")
+    pages = files.read_kline_pages(spark, str(tmp_path), "BTCUSDT")
+    assert [r.close for r in cdl.daily_closes(files.kline_page_rows(pages)).collect()] == [20.0]
+
+
 def test_kline_pages_from_text_files(spark, tmp_path):
     pages = spark.read.parquet(f"{data_root('sf0.01')}/kline_pages.parquet")
     btc = pages.where(F.col("symbol") == "BTCUSDT")
