@@ -31,7 +31,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.llm.common import documents, small_batches
+from chainpulse.llm.common import documents, small_batches, with_row
 
 VOCABULARY = "byte_bpe_50k.json"
 # Encoded words a worker remembers before it starts afresh.
@@ -205,8 +205,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str | None = None, text: str
                 ["row", "ids", "decoded"])
 
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    row = held.schema["row"].dataType.simpleString()
-    return held.mapInArrow(encode, f"row {row}, ids binary, decoded string")
+    return held.mapInArrow(encode, with_row(held, "ids binary, decoded string"))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainpulse.session import run_folder
 from chainpulse.sinks.files import write_stage
@@ -30,6 +31,12 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return write_stage(df, run_folder(df.sparkSession, job))
 
 
+def with_row(held: DataFrame, fields: str) -> T.StructType:
+    """The schema of ``held``'s column ``row`` and of further ``fields``. As a type, not
+    as text, which could not name columns with blanks in their names."""
+    return T.StructType([held.schema["row"], *T.StructType.fromDDL(fields)])
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z only; other letters stay as they are."""
     return F.translate(text, UPPER, UPPER.lower())

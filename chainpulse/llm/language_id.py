@@ -9,6 +9,8 @@ web: a host with few pages says little, one with many says much.
 
 Only the text likelihoods need Python; every count is a grouped aggregate.
 
+Without labelled documents every language is null.
+
 Odd rows: a page without text, address or declaration is judged by what is
 left, in the end by the overall shares; repeated pages count each time; an
 empty table gives no rows.
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.llm.common import documents, small_batches, stored
+from chainpulse.llm.common import documents, small_batches, stored, with_row
 from chainpulse.llm.url_filters import host_of
 from chainpulse.sources.tables import read_table
 
@@ -95,8 +97,11 @@ def identify(pages: DataFrame, model: tuple[list[str], np.ndarray], url: str = "
     declared = F.regexp_extract(F.col(html), r"(?is)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)
     held = pages.select(F.struct("*").alias("row"), host_of(F.col(url)).alias("host"),
                         F.lower(F.coalesce(declared, F.lit(""))).alias("declared"), F.col(html).alias("text"))
-    row = held.schema["row"].dataType.simpleString()
-    seen = stored(held.mapInArrow(read, f"row {row}, host string, declared string, by_text array<double>")
+    if not languages:
+        unknown = F.lit(None).cast("string")
+        return held.select("row", unknown.alias("lang"), F.lit(None).cast("double").alias("probability"),
+                           F.expr("nullif(declared, '')").alias("declared"), unknown.alias("text_lang"))
+    seen = stored(held.mapInArrow(read, with_row(held, "host string, declared string, by_text array<double>"))
                   .withColumn("suffix", F.substring_index("host", ".", -1)), "page-languages")
 
     def totals(name: str, rows: DataFrame, *keys: str) -> DataFrame:

@@ -39,13 +39,15 @@ MOST_SHARED = 16
 RARE_OTHERS = 0.3
 # What it costs to compare a pair in full, in index rows.
 COMPARE_COST = 20
+# Text whose n-grams a worker holds at once; they take some fifty times its size.
+SLICE_BYTES = 2 << 20
 
 
 def frequent_ngrams(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent n-grams with their document counts, sorted by hash."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", SLICE_BYTES):
             held += shingle_hashes(batch.column("text").to_pylist(), width)
             size += sum(map(len, held[-batch.num_rows:]))
             if size >= COUNTED_AT_ONCE:
@@ -87,7 +89,7 @@ def prefixes(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, text, width))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", SLICE_BYTES):
             sets = shingle_hashes(batch.column("text").to_pylist(), width)
             chosen = [choose_prefix(s, frequent.value, percent) if len(s) else (s, 0) for s in sets]
             yield pa.RecordBatch.from_arrays([
@@ -110,7 +112,7 @@ def may_link(a: str, b: str, percent: int) -> Column:
 def compare(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap enough."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text"):
+        for batch in small_batches(batches, "text", SLICE_BYTES):
             sets = shingle_hashes(batch.column("text").to_pylist(), width)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary())],
                                              ["doc_id", "ngrams"])

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.llm.common import documents, small_batches
+from chainpulse.llm.common import documents, small_batches, with_row
 
 KINDS = ["email", "ip", "card", "phone"]
 EMAIL, OTHER = 0, len(KINDS)
@@ -89,7 +89,12 @@ def find_numbers(text: str) -> tuple[list[Span], list[Span]]:
 
 def find_spans(text: str) -> tuple[list[Span], list[Span]]:
     good, refused = find_numbers(text)
-    return sorted(good + (list(find_emails(text)) if "@" in text else [])), refused
+    return sorted(good + (list(find_emails(text)) if "@" in text else []), key=by_start_and_kind), refused
+
+
+def by_start_and_kind(span: Span) -> tuple[int, int]:
+    """The order in which spans are listed; kinds rank as in ``KINDS``."""
+    return span[0], span[2]
 
 
 def key_of(token: str) -> str:
@@ -194,7 +199,8 @@ class SkipChain:
         if not mentions:
             return found
         labels = self.labels(text, nodes, skips)
-        return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in mentions if labels[i] != OTHER])
+        return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in mentions if labels[i] != OTHER],
+                      key=by_start_and_kind)
 
 
 def fit(docs: DataFrame, text: str = "text") -> SkipChain:
@@ -239,8 +245,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", model: SkipChain | N
                 ["row", "base", "spans", "masked"])
 
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    row = held.schema["row"].dataType.simpleString()
-    return held.mapInArrow(find, f"row {row}, base array<string>, spans array<string>, masked string")
+    return held.mapInArrow(find, with_row(held, "base array<string>, spans array<string>, masked string"))
 
 
 def mask(text: str | None, spans: list[Span]) -> str | None:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.llm.common import documents, small_batches
+from chainpulse.llm.common import documents, small_batches, with_row
 from chainpulse.sources.tables import read_table
 
 BITS = 18
@@ -150,7 +150,7 @@ def score_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(scores, pa.float64())], ["row", "score"])
 
     held = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    return held.mapInArrow(score, f"row {held.schema['row'].dataType.simpleString()}, score double")
+    return held.mapInArrow(score, with_row(held, "score double"))
 
 
 def held_out(doc_id: Column) -> Column:

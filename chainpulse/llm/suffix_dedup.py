@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainpulse.llm.common import documents, small_batches, stored
+from chainpulse.llm.common import documents, small_batches, stored, with_row
 from chainpulse.llm.words import ODD, mixed, powers
 
 LENGTH = 50
@@ -205,9 +205,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     cuts = stored(find_repeats(docs, doc_id, text), "repeat-cuts").withColumnRenamed("doc_id", "of")
     held = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    row = held.schema["row"].dataType.simpleString()
     return held.join(cuts, F.col("id") == F.col("of"), "left").select("row", "text", "cuts").mapInArrow(
-        remove, f"row {row}, kept binary, removed long, spans long")
+        remove, with_row(held, "kept binary, removed long, spans long"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from chainpulse.llm import (bpe, decontamination, language_id, ngram_join, pii, quality_classifier, quality_rules,
                             sharding, suffix_dedup, url_filters)
@@ -229,3 +230,25 @@ def test_empty_tables_give_no_rows(documents, spark):
     for result in (quality_rules.keep_good_documents(none), ngram_join.near_copies(none), pii.find_personal_data(none),
                    decontamination.find_hits(none, items), suffix_dedup.remove_repeats(none), sharding.assign_shards(none)):
         assert result.count() == 0
+
+
+def test_columns_with_any_name_are_carried_along(documents, spark):
+    docs = documents("write to a.b@example.org today", None, "").withColumn("a blank, and: more", F.lit(7))
+    model = quality_classifier.fit_to_sample(docs, spark.createDataFrame([], "doc_id long, quality int"))
+    for result in (pii.find_personal_data(docs), bpe.encode_and_decode(docs), suffix_dedup.remove_repeats(docs),
+                   quality_classifier.score_texts(docs, model)):
+        assert [r.row["a blank, and: more"] for r in result.collect()] == [7, 7, 7]
+
+
+def test_spans_at_one_place_are_listed_by_kind(documents):
+    # A made-up address whose name is an IP number.
+    [found] = pii.find_personal_data(documents("1.2.3.4@example.com")).collect()
+    assert found.base == ["email:0:19", "ip:0:7"]
+
+
+def test_without_known_languages_pages_have_none(documents, spark):
+    pages = spark.createDataFrame([(1, "http://a.de/", '<html lang="de">'), (2, None, None)], "page_id long, url string, html string")
+    docs = documents("text")
+    for known in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        found = language_id.identify(pages, language_id.fit_text_model(known)).collect()
+        assert [(r.lang, r.probability, r.declared) for r in found] == [(None, None, "de"), (None, None, None)]
