@@ -6,15 +6,19 @@ mention: a phone number without its country code, an address without its
 domain. A conditional random field finds those. Its nodes are the tokens with
 digits or ``@``, and words equal to the name of an address in the same text; so
 a common word is masked too where it names an address, as in ``info@``. A name
-of one letter is no mention, or each "a" could be one. Neighbouring tokens share a potential, and a skip edge joins each token
-to the found entity with its key (trailing digits or name). Found entities are
-fixed, so a skip edge only adds evidence to its other end, and one pass in each
-direction gives exact label shares however many mentions there are. Tokens that
-a check has refused, such as a card number with a wrong sum, stay out.
+of one letter is no mention, or each "a" could be one. Tokens that a check has
+refused, such as a card number with a wrong sum, stay out.
+
+Neighbouring tokens share a potential. Tokens with one key (trailing digits or
+name) share another, wherever they stand: a skip edge joins each to the first
+found entity with its key or, where the patterns found none, to the first token.
+Such edges close loops, so messages go round until they settle. Found entities
+are fixed; all other labels depend on each other. A number that is written once
+in a telling way and once in a plain one thus gets one label.
 
 The potentials are fitted to all texts, whose labels are the patterns' own
-findings. A token that shares a found entity's key
-is not counted as other text: the patterns have missed it.
+findings. Tokens that repeat a found number teach what else numbers of their
+shape may be where no pattern fits.
 
 Odd rows: a null text is read as an empty one and has no spans; repeated rows
 are read one by one; an empty table gives no rows.
@@ -41,6 +45,13 @@ MIN_KEY = 7
 LEAST = 0.02
 # Equal keys are rarely chance, also where no entity is written out twice: so many agreeing pairs are assumed.
 AGREEING = 1_000
+# So many more plain tokens of a shape are assumed than were seen, or one repeated number could mark a rare shape.
+PLAIN = 20
+# Neighbours change the odds of a label by this factor at most, to either side.
+NEAR = np.exp(0.5)
+# Messages have settled when none changes by more; neighbours are weak evidence, so few texts need many rounds.
+SETTLED = 1e-3
+MOST_ROUNDS = 200
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -129,7 +140,7 @@ def shape_of(token: str) -> str:
 
 def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Span], dict[int, int]]:
     """The nodes of a document in order, found spans and free tokens, and its
-    skip edges: from a node to the first found one with the same key."""
+    skip edges: from a node to the first with the same key, found ones before free ones."""
     taken = sorted([*spans, *refused])
     keys = {(a, b, kind): key_of(text[a:b]) for a, b, kind in spans if kind != EMAIL}
     if emails := [span for span in spans if span[2] == EMAIL]:
@@ -152,9 +163,9 @@ def graph_of(text: str, spans: list[Span], refused: list[Span]) -> tuple[list[Sp
             keys.setdefault((begin, begin + len(trimmed), OTHER), key)
     nodes = sorted(keys)
     first: dict[str, int] = {}
-    for i, node in enumerate(nodes):
-        if keys[node] and node[2] != OTHER:
-            first.setdefault(keys[node], i)
+    for i in sorted(range(len(nodes)), key=lambda i: nodes[i][2] == OTHER):
+        if keys[nodes[i]]:
+            first.setdefault(keys[nodes[i]], i)
     return nodes, {i: first[keys[node]] for i, node in enumerate(nodes) if first.get(keys[node], i) != i}
 
 
@@ -167,40 +178,69 @@ class SkipChain:
         table = lambda *key: np.array([counts[(*key, b)] for b in range(labels)], float) + 0.1
         self.shapes = {s: (t / t.sum()).clip(LEAST) for s in shapes for t in [table("shape", s)]}
         self.unseen = np.array([LEAST] * len(KINDS) + [1 - LEAST * len(KINDS)])
+        free = {c[1]: table("free", c[1]) + PLAIN * (np.arange(labels) == OTHER) for c in counts if c[0] == "free"}
+        self.free = {s: (t / t.sum()).clip(LEAST / 10) for s, t in free.items()}
         joint = np.array([table("chain", a) for a in range(labels)])
         share = joint / joint.sum()
-        # How much likelier two labels meet than by chance; neighbours are weak evidence.
-        self.chain = np.exp(np.log(share / np.outer(share.sum(1), share.sum(0))).clip(-0.5, 0.5))
+        # How much likelier two labels meet than by chance.
+        self.chain = (share / np.outer(share.sum(1), share.sum(0))).clip(1 / NEAR, NEAR)
         self.skip = labels * (counts["skip", True] + AGREEING) / (counts["skip", False] + 1)
 
-    def labels(self, text: str, nodes: list[Span], skips: dict[int, int]) -> np.ndarray:
-        """The likeliest label of each node, from its own evidence and both sides of the chain."""
-        own = np.array([self.shapes.get(shape_of(text[a:b]), self.unseen) for a, b, _ in nodes])
-        for i, (_, _, kind) in enumerate(nodes):
+    def evidence(self, text: str, nodes: list[Span], skips: dict[int, int]) -> np.ndarray:
+        """What each node says of its label by itself: a found one all, one that repeats
+        it what found ones of its shape are, and any other what free ones are."""
+        own = np.empty((len(nodes), len(KINDS) + 1))
+        for i, (start, end, kind) in enumerate(nodes):
             if kind != OTHER:
                 own[i] = np.arange(len(KINDS) + 1) == kind
-            elif i in skips:
-                own[i, nodes[skips[i]][2]] *= self.skip
-        belief = own.copy()
-        for places, chain in ((range(len(nodes)), self.chain), (range(len(nodes) - 1, -1, -1), self.chain.T)):
-            message = np.ones(len(KINDS) + 1)
-            for i in places:
-                belief[i] *= message
-                message = (own[i] * message) @ chain
-                message /= message.sum()
+            else:
+                shapes = self.shapes if repeats_found(nodes, skips, i) else self.free
+                own[i] = shapes.get(shape_of(text[start:end]), self.unseen)
+        return own
+
+    def labels(self, own: np.ndarray, skips: dict[int, int]) -> np.ndarray:
+        """The likeliest label of each node, once the messages along all edges have settled."""
+        n, labels = own.shape
+        left = np.r_[np.arange(n - 1), np.fromiter(skips.values(), int, len(skips))]
+        right = np.r_[np.arange(1, n), np.fromiter(skips, int, len(skips))]
+        alike = np.where(np.eye(labels, dtype=bool), self.skip, 1.0)
+
+        def send(belief: np.ndarray, answer: np.ndarray, chain: np.ndarray) -> np.ndarray:
+            """Messages from nodes with this belief, without what came from the other end."""
+            said = belief - answer
+            said = np.exp(said - said.max(1, keepdims=True))
+            heard = np.log(np.concatenate([said[:n - 1] @ chain, said[n - 1:] @ alike]))
+            return heard - heard.max(1, keepdims=True)
+
+        alone = np.log(own.clip(1e-300))
+        there, back = np.zeros((2, len(left), labels))
+        for _ in range(MOST_ROUNDS):
+            belief = alone.copy()
+            np.add.at(belief, right, there)
+            np.add.at(belief, left, back)
+            new = send(belief[left], back, self.chain), send(belief[right], there, self.chain.T)
+            change = max((np.abs(a - b).max(initial=0) for a, b in zip(new, (there, back))))
+            # Halfway steps keep loops from swinging.
+            there, back = (there + new[0]) / 2, (back + new[1]) / 2
+            if change < SETTLED:
+                break
         return belief.argmax(1)
 
     def spans(self, text: str, found: list[Span], refused: list[Span]) -> list[Span]:
-        """Found spans and the free tokens that share an entity's label."""
-        if not found:
-            return found
+        """Found spans and the free tokens that the field labels as personal data."""
         nodes, skips = graph_of(text, found, refused)
-        mentions = [i for i in skips if nodes[i][2] == OTHER]
-        if not mentions:
+        own = self.evidence(text, nodes, skips)
+        free = [i for i, node in enumerate(nodes) if node[2] == OTHER]
+        # Where no free token repeats a found one or may be tipped by its two neighbours, all stay plain.
+        if not (any(repeats_found(nodes, skips, i) for i in free)
+                or (own[free, :OTHER].max(initial=0, axis=1) * NEAR ** 4 > own[free, OTHER]).any()):
             return found
-        labels = self.labels(text, nodes, skips)
-        return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in mentions if labels[i] != OTHER],
-                      key=by_start_and_kind)
+        labels = self.labels(own, skips)
+        return sorted(found + [(*nodes[i][:2], int(labels[i])) for i in free if labels[i] != OTHER], key=by_start_and_kind)
+
+
+def repeats_found(nodes: list[Span], skips: dict[int, int], i: int) -> bool:
+    return i in skips and nodes[skips[i]][2] != OTHER
 
 
 def fit(docs: DataFrame, text: str = "text") -> SkipChain:
@@ -211,7 +251,11 @@ def fit(docs: DataFrame, text: str = "text") -> SkipChain:
             for value in batch.column("text").to_pylist():
                 found, refused = find_spans(value)
                 nodes, skips = graph_of(value, found, refused)
-                known = [k != OTHER or i not in skips for i, (_, _, k) in enumerate(nodes)]
+                known = [k != OTHER or not repeats_found(nodes, skips, i) for i, (_, _, k) in enumerate(nodes)]
+                # Names repeat as plain words, which say nothing of other words.
+                counts.update(("free", shape_of(value[a:b]), OTHER if sure else nodes[skips[i]][2])
+                              for i, ((a, b, k), sure) in enumerate(zip(nodes, known))
+                              if k == OTHER and (sure or nodes[skips[i]][2] != EMAIL))
                 counts.update(("shape", shape_of(value[a:b]), k) for (a, b, k), sure in zip(nodes, known) if sure)
                 counts.update(("chain", nodes[i][2], nodes[i + 1][2]) for i in range(len(nodes) - 1) if known[i] and known[i + 1])
                 counts.update(("skip", nodes[i][2] == nodes[k][2]) for i, k in skips.items() if nodes[i][2] != OTHER)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -122,6 +123,27 @@ def test_mentions_are_found_after_many_texts_without_repeats(documents):
     assert model.shapes["5."].argmax() == pii.KINDS.index("ip")
 
 
+def test_free_tokens_with_one_number_share_a_label(documents):
+    # Made-up numbers. Brackets tell a phone number; dots mostly don't, unless the same number has brackets elsewhere.
+    known = [f"Call +1 (974) 555-{k} or (974) 555-{k} or (974) 555-{k}, also 974.555.{k}" for k in range(1000, 1040)]
+    dotted = [f"part 974.556.{k} is new" for k in range(1000, 1060)]
+    docs = documents(*known, *dotted, "Ring (974) 557-3499 today; we say it again: 974.557.3499", "part 974.557.3499 is new")
+    model = pii.fit(docs)
+    assert model.free["10."].argmax() == pii.OTHER
+    found = {r.row.doc_id: r.masked for r in pii.find_personal_data(docs, model=model).collect()}
+    assert found[100] == "Ring [PHONE] today; we say it again: [PHONE]"
+    assert [found[i] for i in range(40, 100)] == dotted and found[101] == "part 974.557.3499 is new"
+
+
+def test_messages_settle_on_the_exact_shares_of_a_tree():
+    model = pii.SkipChain(Counter({("chain", 3, 4): 9, ("chain", 4, 4): 30, ("chain", 1, 3): 5}))
+    model.skip = 3.0
+    own = np.random.default_rng(5).random((4, 5))
+    weight = np.einsum("a,b,c,d,ab,bc,cd->abcd", *own, *[model.chain] * 3)
+    exact = [weight.sum(tuple(k for k in range(4) if k != i)).argmax() for i in range(4)]
+    assert model.labels(own, {}).tolist() == exact
+
+
 def test_names_of_addresses_are_masked_too(documents):
     docs = documents("Write to john.smith@example.org. Ask John.Smith, (john.smith) or @john.smith; not john.smithson.",
                      "bob7@example.org or bob7, al@example.org: al's; also", "björn@example.org, Björn", "a@example.org has a dog",
