@@ -47,6 +47,22 @@ def _json_array(kind: T.ArrayType) -> Column:
     return F.when(F.col("payload").rlike(r"^\s*\["), F.from_json("payload", kind))
 
 
+def event_times(feed: Column, payload: Column) -> Column:
+    """When the prices in a frame were made, as an array of epoch microseconds;
+    items without a readable time are left out."""
+    def items(fields: str) -> Column:
+        return F.when(payload.rlike(r"^\s*\["), F.from_json(payload, f"array<struct<{fields}>>"))
+
+    # Names that differ in case only must be changed before they can be used.
+    trades = F.filter(items("T string, t string").cast("array<struct<kind string, made string>>"), lambda x: x["kind"] == "t")
+    message = F.when(payload.rlike(r"^\s*\{"), F.from_json(payload, "timestamp string"))
+    times = (F.when(feed == "crypto_ws", F.transform(items("E long"), lambda x: x["E"] * 1000))
+             .when(feed == "stock_ws", F.transform(trades, lambda x: F.unix_micros(x["made"].try_cast("timestamp"))))
+             .when(feed == "quote_bus", F.array(F.unix_micros(
+                 F.try_to_timestamp(message["timestamp"], F.lit(QUOTE_TIME_FORMAT))))))
+    return F.filter(times, lambda t: t.isNotNull())
+
+
 def parse_mini_tickers(frames: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
     """Crypto ticks from mini-ticker frames: one row per array item whose
     symbol is watched, with its 0-based position, the close as price and the

@@ -253,6 +253,42 @@ def exact_quantile(df: DataFrame, col: str, q: float = 0.75, few: int = 1_000_00
     return values.orderBy("threshold").offset(rank - 1).limit(1)
 
 
+def grouped_quantiles(df: DataFrame, keys: Sequence[str], value: str, weight: str,
+                      percents: Sequence[int]) -> DataFrame:
+    """Exact weighted quantiles of each group, in columns ``p10``, ``p50`` and so on:
+    the smallest value up to which at least so many hundredths of the weight lie.
+
+    Values are first summed in steps of about one percent of their size. The few
+    sums of a group show which steps hold the quantiles, and only values of these
+    steps are sorted, so no task orders a whole group. ``df`` is read twice; keys
+    and values have no NULLs, weights are whole numbers above 0.
+    """
+    v = F.col(value)
+    cut = df.select(*keys, v.alias("value"), F.col(weight).alias("weight"),
+                    (F.signum(v) * F.floor(F.log1p(F.abs(v)) * 100)).cast("long").alias("step"))
+    sums = cut.groupBy(*keys, "step").agg(F.sum("weight").alias("held"))
+    upto, reached = F.sum("held").over(series_window("step", keys)), F.col("total") * F.col("percent")
+    wanted = (sums.select(*keys, "step", "held", (upto - F.col("held")).alias("below"),
+                          F.sum("held").over(Window.partitionBy(*keys)).alias("total"))
+              .withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+              .where((F.col("below") * 100 < reached) & ((F.col("below") + F.col("held")) * 100 >= reached)))
+    same = cut.join(wanted.drop("held"), [*keys, "step"]).groupBy(*keys, "percent", "value").agg(
+        F.sum("weight").alias("held"), F.first("below").alias("below"), F.first("total").alias("total"))
+    upto = F.sum("held").over(series_window("value", [*keys, "percent"]))
+    return (same.withColumn("upto", upto).where((F.col("below") + F.col("upto")) * 100 >= reached)
+            .groupBy(*keys).agg(*[F.min(F.when(F.col("percent") == p, F.col("value"))).alias(f"p{p}") for p in percents]))
+
+
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation of the rows where both are known; NULL if either side
+    doesn't vary by more than rounding."""
+    both = a.isNotNull() & b.isNotNull()
+    spread = [F.max(F.when(both, c)) - F.min(F.when(both, c)) for c in (a, b)]
+    size = [F.max(F.abs(F.when(both, c))) for c in (a, b)]
+    varies = [s > F.lit(1e-12) * F.greatest(n, F.lit(1e-3)) for s, n in zip(spread, size)]
+    return F.when(varies[0] & varies[1], F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(a, b))))
+
+
 def realized_volatility(df: DataFrame, returns: str = "market_return_1h", horizon: int = 24,
                         order: str = "hour_bucket", by: Sequence[str] = (),
                         name: str = "realized_volatility_24h", ahead: bool = True) -> DataFrame:
