@@ -18,7 +18,8 @@ from helpers import assert_same_rows, close, data_root, duckdb_result
 
 
 @pytest.mark.parametrize("job", [store_jobs.clean_transaction_store, store_jobs.daily_fee_rates,
-                                 study_jobs.feed_delay_profile, study_jobs.asset_return_correlations])
+                                 study_jobs.feed_delay_profile, study_jobs.asset_return_correlations,
+                                 study_jobs.symbol_risk_warning_power])
 def test_matches_reference_sql(spark, job):
     root = data_root("sf0.01")
     assert_same_rows(job(spark, root), duckdb_result(reference_sql()[job.__name__], root))
