@@ -10,9 +10,13 @@ Equal pieces of text are merged into one with its earliest document, so a
 passage costs the same to sort however many documents share it. What was found
 in a piece is then joined back to the documents that hold it.
 
-The different pieces are sorted from shallow to deep. All suffixes are ordered by their
-first eight bytes; only groups that stay together and span several documents go
-on to the next eight, until 50 bytes agree. Few groups get that far.
+The different pieces are sorted from shallow to deep. Multikey quicksort orders all
+suffixes by their first 16 bytes: each group is split by a pivot into lower, equal
+and higher ones, and only the equal ones go on to the next eight bytes. Groups that
+then still stand together share long passages, for which such steps are wasteful.
+Blind tries part them: strings are compared with one leaf of their group and branch
+off at the first byte that differs. Groups that lie in one document are dropped at
+every step. All groups take a step at once, so the work is a few array operations.
 
 Odd rows: a null text counts as empty; texts under 50 bytes lose nothing; of
 repeated rows with one id none is earlier than the other; an empty table gives
@@ -37,7 +41,8 @@ GRAM = 16
 VALUES = mixed(np.arange(256, dtype=np.uint64) + np.uint64(ODD))
 # Pieces of text gathered before they are sorted; those with one mark stay together.
 PIECES = 20_000
-STEPS = (0, 8, 16, 24, 32, 40, LENGTH - 8)
+# Bytes that quicksort looks at, in words of eight; tries start there.
+SHALLOW = 16
 
 
 def marks(data: np.ndarray) -> np.ndarray:
@@ -66,23 +71,82 @@ def slices(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(starts - ends + sizes, sizes) + np.arange(sizes.sum())]
 
 
+def group_edges(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where groups start in an array ordered by group, and their sizes."""
+    first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]][:len(group)])
+    return first, np.diff(np.r_[first, len(group)])
+
+
+def in_several(docs: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Which strings are in a group of more than one document."""
+    if not len(group):
+        return np.empty(0, bool)
+    first, sizes = group_edges(group)
+    return np.repeat(np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first), sizes)
+
+
+def quicksort(word: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Strings that share their first bytes with one of another document, ordered by
+    group, and their groups. ``word`` has eight bytes as a number from each place on."""
+    left, group, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    found, groups = [np.empty((2, 0), np.int64)], 0
+    while True:
+        together = in_several(docs[left], group)
+        done = together & (depth == SHALLOW)
+        found.append(np.stack([left[done], group[done] + groups]))
+        groups += int(group[-1]) + 1 if len(group) else 0
+        left, group, depth = (x[together & ~done] for x in (left, group, depth))
+        if not len(left):
+            return tuple(np.concatenate(found, axis=1))
+        first, sizes = group_edges(group)
+        key = word[starts[left] + depth]
+        a, b, c = key[first], key[first + sizes // 2], key[first + sizes - 1]
+        pivot = np.repeat(np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c)), sizes)
+        sides = [np.flatnonzero(side) for side in (key < pivot, key == pivot, key > pivot)]
+        own = np.repeat(np.arange(len(first)), sizes)
+        counts = np.stack([np.bincount(own[side], minlength=len(first)) for side in sides], 1)
+        begin = (np.cumsum(counts) - counts.ravel()).reshape(counts.shape)
+        before, deeper = left, depth
+        left, depth = np.empty_like(left), np.empty_like(depth)
+        for k, side in enumerate(sides):
+            # A side's strings keep their order, so each group's are moved as one stretch.
+            place = np.arange(len(side)) + np.repeat(begin[:, k] - np.cumsum(counts[:, k]) + counts[:, k], counts[:, k])
+            left[place], depth[place] = before[side], deeper[side] + 8 * (k == 1)
+        group = np.repeat(np.arange(counts.size), counts.ravel())
+
+
+def common_bytes(word: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes the strings at ``a`` and ``b`` have in common, given that the shallow ones agree."""
+    common, left = np.full(len(a), LENGTH), np.arange(len(a))
+    for step in [*range(SHALLOW, LENGTH - 8, 8), LENGTH - 8]:
+        differ = word[a[left] + step] ^ word[b[left] + step]
+        here = differ != 0
+        lowest = differ[here] & (~differ[here] + np.uint64(1))
+        common[left[here]] = step + (np.frexp(lowest.astype(float))[1] - 1) // 8
+        left = left[~here]
+    return common
+
+
 def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which of the strings starting at ``starts`` also start in an earlier document."""
-    word = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))  # eight bytes from each place on, not copied
-    left, group, earliest = np.arange(len(starts)), np.zeros(len(starts), np.int64), docs
-    for step in STEPS:
-        if not len(left):
-            return left
-        key = word[starts[left] + step]
-        order = np.lexsort((key, group))
-        left, key, group = left[order], key[order], group[order]
-        first = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (group[1:] != group[:-1])])
-        sizes = np.diff(np.r_[first, len(left)])
-        lowest, highest = (f.reduceat(docs[left], first) for f in (np.minimum, np.maximum))
-        together = np.repeat(lowest != highest, sizes)
-        group, earliest = np.repeat(np.arange(len(first)), sizes)[together], np.repeat(lowest, sizes)[together]
-        left = left[together]
-    return np.sort(left[docs[left] > earliest])
+    word = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # not copied
+    left, group = quicksort(word, starts, docs)
+    hits = [np.empty(0, np.int64)]
+    while len(left):
+        first, sizes = group_edges(group)
+        common = common_bytes(word, starts[left], np.repeat(starts[left[first]], sizes))
+        same = common == LENGTH  # at least the leaf itself
+        equal = left[same]
+        first, sizes = group_edges(group[same])
+        hits.append(equal[docs[equal] > np.repeat(np.minimum.reduceat(docs[equal], first), sizes)])
+        left, group, common = left[~same], group[~same], common[~same]
+        # A branch is known by where it leaves the leaf's path and by its byte there.
+        branch = (group * LENGTH + common) * 256 + data[starts[left] + common]
+        order = np.argsort(branch, kind="stable")
+        left, branch = left[order], branch[order]
+        together = in_several(docs[left], branch)
+        left, group = left[together], np.unique(branch[together], return_inverse=True)[1]
+    return np.sort(np.concatenate(hits))
 
 
 def sort_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -179,6 +179,23 @@ def test_repeated_passages_match_brute_force(documents):
     assert {r.row.doc_id: bytes(r.kept) for r in found} == expected
 
 
+@pytest.mark.parametrize("signs,length", [("ab", 3000), ("a", 300), ("abcdefgh", 5000)])
+def test_sorting_finds_the_strings_that_start_in_earlier_documents(signs, length):
+    text = bytearray("".join(DRAW.choices(signs, k=length)), "ascii")
+    for _ in range(25):  # copies that end in different ways
+        a, b = DRAW.randrange(length - 90), DRAW.randrange(length - 90)
+        n = DRAW.randrange(10, 90)
+        text[a:a + n] = text[b:b + n]
+    data = np.frombuffer(bytes(text) + bytes(8), np.uint8)
+    starts = np.arange(length - 49)
+    docs = np.array([DRAW.randrange(5) for _ in starts])
+    first: dict[bytes, int] = {}
+    for k in starts:
+        first[bytes(text[k:k + 50])] = min(first.get(bytes(text[k:k + 50]), 9), docs[k])
+    expected = [k for k in starts if docs[k] > first[bytes(text[k:k + 50])]]
+    assert suffix_dedup.repeated_starts(data, starts, docs).tolist() == expected
+
+
 def test_pieces_are_sorted_mark_by_mark(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "PIECES", 3)
     text = "".join(DRAW.choices("abcdefgh", k=60))
