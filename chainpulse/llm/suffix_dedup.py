@@ -6,12 +6,13 @@ byte many times, so strings are first dealt out by a mark that depends on their
 content alone: the smallest hash among the short grams inside. Equal strings
 have equal marks, and marks that only one document has are dropped at once.
 
+Whole copies of an earlier text lose everything and are left out of all this.
 Equal pieces of text are merged into one with its earliest document, so a
 passage costs the same to sort however many documents share it. What was found
 in a piece is then joined back to the documents that hold it.
 
-The different pieces are sorted from shallow to deep. Multikey quicksort orders all
-suffixes by their first 16 bytes: each group is split by a pivot into lower, equal
+The different pieces are sorted from shallow to deep. Multikey quicksort orders the
+suffixes with one mark by their first 16 bytes: each group is split by a pivot into lower, equal
 and higher ones, and only the equal ones go on to the next eight bytes. Groups that
 then still stand together share long passages, for which such steps are wasteful.
 Blind tries part them: strings are compared with one leaf of their group and branch
@@ -25,6 +26,7 @@ no rows.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,10 +87,11 @@ def in_several(docs: np.ndarray, group: np.ndarray) -> np.ndarray:
     return np.repeat(np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first), sizes)
 
 
-def quicksort(word: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def quicksort(word: np.ndarray, starts: np.ndarray, docs: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings that share their first bytes with one of another document, ordered by
-    group, and their groups. ``word`` has eight bytes as a number from each place on."""
-    left, group, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
+    group, and their groups. ``word`` has eight bytes as a number from each place on;
+    ``group`` has ascending numbers, and only strings with one number can be equal."""
+    left, depth = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     found, groups = [np.empty((2, 0), np.int64)], 0
     while True:
         together = in_several(docs[left], group)
@@ -127,10 +130,13 @@ def common_bytes(word: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return common
 
 
-def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Which of the strings starting at ``starts`` also start in an earlier document."""
+def repeated_starts(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, group: np.ndarray | None = None) -> np.ndarray:
+    """Which of the strings starting at ``starts`` also start in an earlier document.
+
+    Sorting begins with one group, or with those in ``group`` if equal strings
+    are known to share one."""
     word = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))  # not copied
-    left, group = quicksort(word, starts, docs)
+    left, group = quicksort(word, starts, docs, np.zeros(len(starts), np.int64) if group is None else group)
     hits = [np.empty(0, np.int64)]
     while len(left):
         first, sizes = group_edges(group)
@@ -188,10 +194,11 @@ def sort_part(table: pa.Table) -> pa.RecordBatch:
     shares = min(len(several) // PIECES + 1, 255)
     share = (data[:len(fits)] * np.uint8(31) + data[20:20 + len(fits)] * np.uint8(17) + data[40:40 + len(fits)]) % shares
     hits = [np.empty(0, np.int64)]
+    docs, of_mark = holder[several], np.cumsum(np.r_[0, np.diff(mark[several]) != 0][:len(several)])
     for k in range(shares):
         starts = np.flatnonzero(fits & (share == k))
         own = np.searchsorted(begin, starts, "right") - 1
-        hits.append(starts[repeated_starts(data, starts, holder[several][own])])
+        hits.append(starts[repeated_starts(data, starts, docs[own], of_mark[own])])
     hit = np.sort(np.concatenate(hits))
     piece = np.searchsorted(begin, hit, "right") - 1
     first = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (hit[1:] != hit[:-1] + 1)][:len(hit)])
@@ -202,7 +209,42 @@ def sort_part(table: pa.Table) -> pa.RecordBatch:
     inside = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)), pa.array(edges.ravel()))
     found = pa.table([table.column("piece"), table.column("holder"), inside], ["piece", "holder", "inside"])
     found = found.filter(pa.array((latest != holder) | (counts > 0))).combine_chunks()
-    return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in found.columns], found.column_names)
+    return pa.RecordBatch.from_arrays([codes(found.column("piece")), *(found.column(c).combine_chunks() for c in ("holder", "inside"))],
+                                      ["code", "holder", "inside"])
+
+
+def codes(pieces: pa.ChunkedArray) -> pa.Array:
+    """A short name for each piece, which only equal ones share."""
+    return pa.array([hashlib.md5(piece).digest() for piece in pieces.to_pylist()], pa.binary())
+
+
+def cut_out(batch: pa.RecordBatch) -> pa.Table:
+    """The different pieces of texts that lie under shared marks, the earliest and
+    latest document with each, and all ``docs`` that hold it, with the places (``at``)."""
+    found = []
+    for value, shared in zip(batch.column("text"), batch.column("marks")):
+        data = np.frombuffer(value.as_py().encode(), np.uint8)
+        low = marks(data)
+        starts, ends = runs(low)
+        wanted = np.isin(low[starts].view(np.int64), shared.values.to_numpy())
+        starts, sizes = starts[wanted], (ends - starts)[wanted] + LENGTH - 1
+        found.append((low[starts].view(np.int64), starts, sizes, slices(data, starts, sizes)))
+    mark, at, sizes, pieces = map(np.concatenate, zip(*found))
+    offsets = np.cumsum(np.r_[0, sizes]).astype(np.int32)
+    doc = pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found]))
+    piece = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])
+    merged = pa.table([pa.array(mark), piece, doc, pa.array(at)], ["mark", "piece", "doc", "at"]).group_by(
+        ["mark", "piece"], use_threads=False).aggregate([("doc", "min"), ("doc", "max"), ("doc", "list"), ("at", "list")])
+    columns = [merged.column(c) for c in ("mark", "piece", "doc_min", "doc_max", "doc_list", "at_list")]
+    return pa.table([*columns, codes(merged.column("piece"))], ["mark", "piece", "holder", "latest", "docs", "at", "code"])
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``size`` in bytes of texts that an earlier document holds as a whole."""
+    known = texts.select("doc_id", F.octet_length("text").alias("size"), F.unhex(F.md5(F.col("text").cast("binary"))).alias("whole")).where(
+        F.col("size") >= LENGTH)
+    first = known.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first != last")
+    return known.join(first, "whole").where("doc_id != first").select("doc_id", "size").distinct()
 
 
 def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,36 +257,30 @@ def find_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             ids = np.repeat(batch.column("doc_id").to_numpy(), [len(m) for m in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(ids)], ["mark", "doc_id"])
 
-    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 2 << 20):
-            found = []
-            for value, shared in zip(batch.column("text"), batch.column("marks")):
-                data = np.frombuffer(value.as_py().encode(), np.uint8)
-                low = marks(data)
-                starts, ends = runs(low)
-                wanted = np.isin(low[starts].view(np.int64), shared.values.to_numpy())
-                starts, sizes = starts[wanted], (ends - starts)[wanted] + LENGTH - 1
-                found.append((low[starts].view(np.int64), starts, sizes, slices(data, starts, sizes)))
-            mark, at, sizes, pieces = map(np.concatenate, zip(*found))
-            offsets = np.cumsum(np.r_[0, sizes]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(mark), pa.array(np.repeat(batch.column("doc_id").to_numpy(), [len(f[0]) for f in found])), pa.array(at),
-                pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(pieces)])],
-                ["mark", "doc_id", "at", "piece"])
-
-    marked = texts.mapInArrow(mark, "mark long, doc_id long")
+            yield from cut_out(batch).to_batches()
+
+    whole = stored(later_copies(texts), "whole-copies")
+    # Dealt out once, for counting and for joining.
+    marked = texts.join(whole, "doc_id", "left_anti").mapInArrow(mark, "mark long, doc_id long").repartition("mark")
     shared = marked.groupBy("mark").agg(F.min("doc_id").alias("x"), F.max("doc_id").alias("y")).where("x != y").select("mark")
-    per_text = stored(marked.join(shared, "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks")), "shared-marks")
-    pieces = texts.join(per_text, "doc_id").mapInArrow(cut_out, "mark long, doc_id long, at long, piece binary")
-    different = pieces.groupBy("mark", "piece").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("latest"))
-    code = F.unhex(F.md5("piece")).alias("code")
-    found = (different.repartition("mark").sortWithinPartitions("mark")
-             .mapInArrow(sort_pieces, "piece binary, holder long, inside array<long>").select(code, "holder", "inside"))
-    places = pieces.select(code, "doc_id", "at", F.length("piece").alias("size"))
-    cuts = places.join(found, "code").select("doc_id", F.when(
+    per_text = stored(marked.join(shared.hint("shuffle_hash"), "mark").groupBy("doc_id").agg(F.collect_list("mark").alias("marks")),
+                      "shared-marks")
+    pieces = stored(texts.join(per_text.hint("shuffle_hash"), "doc_id").mapInArrow(
+        cut, "mark long, piece binary, holder long, latest long, docs array<long>, at array<long>, code binary")
+        .withColumn("size", F.length("piece")), "shared-pieces")
+    found = stored(pieces.select("mark", "piece", "holder", "latest").repartition("mark")
+                   .groupBy("mark", "piece").agg(F.min("holder").alias("holder"), F.max("latest").alias("latest"))
+                   .sortWithinPartitions("mark").mapInArrow(sort_pieces, "code binary, holder long, inside array<long>"), "repeated-pieces")
+    held = (pieces.select("code", "size", "docs", "at").join(found.hint("shuffle_hash"), "code")
+            .select("size", "holder", "inside", F.explode(F.arrays_zip("docs", "at")).alias("place"))
+            .select("size", "holder", "inside", F.col("place.docs").alias("doc_id"), F.col("place.at").alias("at")))
+    cuts = held.select("doc_id", F.when(
         F.col("doc_id") > F.col("holder"), F.array("at", F.col("at") + F.col("size"))).otherwise(
         F.transform("inside", lambda x: x + F.col("at"))).alias("cuts")).where(F.size("cuts") > 0)
-    return cuts.groupBy("doc_id").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
+    every = cuts.union(whole.select("doc_id", F.array(F.lit(0).cast("long"), F.col("size").cast("long"))))
+    return every.groupBy("doc_id").agg(F.flatten(F.collect_list("cuts")).alias("cuts"))
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,7 +305,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     cuts = stored(find_repeats(docs, doc_id, text), "repeat-cuts").withColumnRenamed("doc_id", "of")
     held = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return held.join(cuts, F.col("id") == F.col("of"), "left").select("row", "text", "cuts").mapInArrow(
+    return held.join(cuts.hint("shuffle_hash"), F.col("id") == F.col("of"), "left").select("row", "text", "cuts").mapInArrow(
         remove, with_row(held, "kept binary, removed long, spans long"))
 
 

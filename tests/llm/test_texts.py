@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainpulse.llm import (bpe, decontamination, language_id, ngram_join, pii, quality_classifier, quality_rules,
                             sharding, suffix_dedup, url_filters)
+from chainpulse.llm.common import CLEAN_UP, stored
 
 DRAW = random.Random(7)
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "ta") for b in ("ban", "dor", "fel", "gin", "s", "", "ß")]
@@ -196,6 +198,27 @@ def test_sorting_finds_the_strings_that_start_in_earlier_documents(signs, length
     assert suffix_dedup.repeated_starts(data, starts, docs).tolist() == expected
 
 
+def test_a_stored_stage_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = shuffled()
+    stage = stored(spark.range(1000).repartition(3, "id"), "test-stage")
+    for _ in range(50):  # executors remove them shortly after
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before and stage.count() == 1000
+    assert spark.conf.get(CLEAN_UP, None) is None
+
+
+def test_whole_copies_are_named_once_and_short_ones_never(documents):
+    docs = documents(PASSAGE, "short", PASSAGE, "short", PASSAGE, None, None)
+    assert sorted(map(tuple, suffix_dedup.later_copies(docs.union(docs)).collect())) == [
+        (k, len(PASSAGE.encode())) for k in (2, 4)]
+
+
 def test_pieces_are_sorted_mark_by_mark(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "PIECES", 3)
     text = "".join(DRAW.choices("abcdefgh", k=60))
