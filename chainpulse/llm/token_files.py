@@ -60,6 +60,8 @@ BLOCK_IDS = 1 << 15
 FILE_IDS = 1 << 25
 FILE_DOCUMENTS = 1 << 20
 REMEMBERED_WORDS = 400_000
+# Text encoded at once; its words and ids take many times its size.
+SLICE_BYTES = 1 << 20
 NO_ID = -(1 << 63)
 
 
@@ -190,6 +192,12 @@ def laid_out(held: list[bytes], which: np.ndarray, n_words: np.ndarray) -> list[
     return [together[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
+def encoded(batches: Iterator[pa.RecordBatch], words: WordIds) -> Iterator[tuple[int | None, bytes]]:
+    """Each document's number and ids."""
+    for piece in small_batches(batches, "text", SLICE_BYTES):
+        yield from zip(piece.column("doc_id").to_pylist(), words.encode(piece.column("text")))
+
+
 @lru_cache(maxsize=1)
 def word_ids(definition: str) -> WordIds:
     """Built once for each worker process, which runs many tasks."""
@@ -286,18 +294,16 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, task = word_ids(definition.value), TaskContext.get()
         part, file, done = task.partitionId(), None, []
-        for batch in batches:
-            for piece in small_batches([batch], "text"):
-                for number, ids in zip(piece.column("doc_id").to_pylist(), words.encode(piece.column("text"))):
-                    if file is None:
-                        system, path = opened(f"{folder}/tokens")
-                        system.create_dir(path)
-                        name = f"part-{part:06d}-{task.taskAttemptId()}-{len(done):04d}.tokens"
-                        file = TokenFile(f"{folder}/tokens/{name}")
-                    file.add(number, ids + end_bytes)
-                    if file.full():
-                        done.append(file.close())
-                        file = None
+        for number, ids in encoded(batches, words):
+            if file is None:
+                system, path = opened(f"{folder}/tokens")
+                system.create_dir(path)
+                name = f"part-{part:06d}-{task.taskAttemptId()}-{len(done):04d}.tokens"
+                file = TokenFile(f"{folder}/tokens/{name}")
+            file.add(number, ids + end_bytes)
+            if file.full():
+                done.append(file.close())
+                file = None
         if file is not None:
             done.append(file.close())
         paths, n_docs, n_ids = zip(*done) if done else ((), (), ())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -50,6 +51,18 @@ def test_files_hold_the_tokenizers_ids_in_order(documents, tokenizer, tmp_path,
     assert files.agg({"n_ids": "sum"}).first()[0] == start
 
 
+def test_few_texts_are_encoded_at_once():
+    class Sizes(list):
+        def encode(self, texts):
+            self.append(sum(map(len, texts.to_pylist())))
+            return [b""] * len(texts)
+
+    sizes = Sizes()
+    batch = pa.RecordBatch.from_pylist([{"doc_id": k, "text": "word " * 20_000} for k in range(60)])
+    assert [number for number, _ in tf.encoded(iter([batch]), sizes)] == list(range(60))
+    assert sum(sizes) == 6_000_000 and max(sizes) < 1_200_000
+
+
 def test_one_document_is_read_without_the_others(tmp_path):
     file = tf.TokenFile(f"{tmp_path}/one.tokens")
     texts = [np.arange(n, n + 7 * n, dtype="<u4") for n in (0, 9_000, 1, 20_000)]
