@@ -6,7 +6,9 @@ n-grams near the front of that order, and only such pairs are compared in full.
 How far the front reaches is each text's own choice: a longer prefix costs more
 index rows but asks for more common n-grams, so a text whose first n-grams are
 widespread takes a longer one. A pair needs as many common prefix n-grams as
-the smaller of its two demands.
+the smaller of its two demands, and they must stand so far in front that what
+follows can still make up the overlap. For texts of like size that is about half
+the prefix, so near copies that differ a little too much never meet.
 
 Groups of near copies would still make a pair for every two members. So texts
 are first compared with one centre per n-gram, the text where it stands
@@ -34,7 +36,8 @@ from chainpulse.llm.words import shingle_hashes
 # Size of the table of frequent n-grams. It only arranges them: any order finds the same links.
 FREQUENT = 1 << 16
 COUNTED_AT_ONCE = 1 << 21
-MOST_SHARED = 16
+# A higher demand lets the n-grams that a group of near copies has in common into every prefix.
+MOST_SHARED = 2
 # Other texts that an n-gram outside the table is expected in.
 RARE_OTHERS = 0.3
 # What it costs to compare a pair in full, in index rows.
@@ -103,10 +106,16 @@ def prefixes(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
         build, "doc_id long, n long, same binary, prefix array<long>, demand int")
 
 
+def reaches(rest: str, before: str, sizes: str, percent: int) -> Column:
+    """Can two sets overlap enough, if ``rest`` n-grams follow from a common one on
+    and at most ``before`` common ones stand ahead of it?"""
+    return F.expr(f"{100 + percent} * ({before} + {rest}) >= {percent} * ({sizes})")
+
+
 def may_link(a: str, b: str, percent: int) -> Column:
-    """Can two sets that share an n-gram at these places of their order overlap enough?"""
-    return F.expr(f"{100 + percent} * (least({a}.place, {b}.place) + least({a}.n - {a}.place, {b}.n - {b}.place))"
-                  f" >= {percent} * ({a}.n + {b}.n)")
+    """Can a common n-gram at these places be among the first that two linked sets share?"""
+    return reaches(f"least({a}.n - {a}.place, {b}.n - {b}.place)",
+                   f"least({a}.place, {b}.place, {a}.demand - 1, {b}.demand - 1)", f"{a}.n + {b}.n", percent)
 
 
 def compare(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -164,11 +173,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     sets = stored(prefixes(docs, doc_id, text, width, percent), "ngram-prefixes")
     nodes = stored(sets.where("same IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("doc_id", "n", "demand", "prefix")).alias("node")).select("same", "node.*"), "ngram-nodes")
-    # Most n-grams stand in one text only and can't link anything.
-    common = (nodes.select(F.explode("prefix").alias("ngram")).groupBy("ngram").agg(F.count("*").alias("k"))
-              .where("k > 1").select("ngram"))
+    # Most n-grams stand in one text only and can't link anything; others stand too far back for even the smallest partner.
+    common = (nodes.select("n", F.explode("prefix").alias("ngram")).groupBy("ngram")
+              .agg(F.count("*").alias("k"), F.min("n").alias("least_n")).where("k > 1").select("ngram", "least_n"))
     index = stored(nodes.select("doc_id", "n", "demand", F.posexplode("prefix").alias("place", "ngram"))
-                   .join(common, "ngram"), "ngram-index")
+                   .join(common, "ngram").where(reaches("n - place", "least(place, demand - 1)", "n + least_n", percent))
+                   .drop("least_n"), "ngram-index")
 
     def shared(a: DataFrame, b: DataFrame, extra: str) -> DataFrame:
         """Pairs that have enough prefix n-grams in common, and how many."""

@@ -80,6 +80,21 @@ def test_near_copies_match_brute_force(documents, width, percent):
     assert found == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_too_far_apart_are_not_all_compared(documents, monkeypatch):
+    words, compared, compare = prose(150).split(), [], ngram_join.compare
+
+    def counted(pairs, *options):
+        compared.append(pairs.count())
+        return compare(pairs, *options)
+
+    # Each copy has four words of its own, so no two texts share nine tenths of their n-grams.
+    copies = [" ".join(f"w{k}" if j % 37 == k % 37 and j > 36 else w for j, w in enumerate(words)) for k in range(80)]
+    monkeypatch.setattr(ngram_join, "compare", counted)
+    found = ngram_join.near_copies(documents(*copies), 3, 90).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert sum(compared) <= 4 * len(copies)
+
+
 def test_one_of_each_copy_stays_with_its_columns(documents):
     docs = documents(PASSAGE, "other words", PASSAGE, None, None)
     kept = ngram_join.keep_one_of_each(docs)
