@@ -59,7 +59,7 @@ BLOCK_IDS = 1 << 15
 # A file ends with the document that reaches one of these.
 FILE_IDS = 1 << 25
 FILE_DOCUMENTS = 1 << 20
-REMEMBERED_WORDS = 400_000
+REMEMBERED_PARTS = 400_000
 # Text encoded at once; its words and ids take many times its size.
 SLICE_BYTES = 1 << 20
 NO_ID = -(1 << 63)
@@ -112,23 +112,29 @@ def unpacked(words: np.ndarray, n: int) -> np.ndarray:
 
 # ---------------------------------------------------------------- encoding
 
-# Where the vocabulary always cuts a word, for letters up to U+017F.
-PARTS = re.compile("'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ſ]+|[0-9²³¹¼-¾]|[^\t-\r \x85\xa00-9a-z²³¹¼-¾ªµºß-öø-ſ]+")
-BEYOND_LATIN = re.compile(r"[^\x00-\u017f]|<\|")
+# Where the vocabulary always cuts a word, for small letters up to U+017F.
+PARTS = "'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ſ]+|[0-9²³¹¼-¾]|[^\t-\r \u0085\u00a00-9a-z²³¹¼-¾ªµºß-öø-ſ]+"
+# Words with other letters, with the one that has no small letter of its own, or with what may be a special token.
+UNCUT = r"[^\x00-\x{17f}]|\x{130}|<\|"
+BEYOND_LATIN = re.compile(r"[^\x00-\u017f]|\u0130|<\|")
 
 
-def cut_parts(word: str) -> list[str]:
-    """Parts of a word that are encoded alone; a word with other letters, or
-    with what may be a special token, is left whole."""
-    return [word] if BEYOND_LATIN.search(word) else PARTS.findall(word.lower())
+def cut_parts(words: pa.Array) -> pa.Array:
+    """Lists of the parts of each word that are encoded alone; some words are left whole."""
+    small = pc.utf8_lower(words)
+    for blank in "\u0085\u00a0":
+        small = pc.replace_substring(small, blank, " ")
+    parted = pc.replace_substring_regex(small, PARTS, r"\0 ")
+    return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(words, UNCUT), words, parted))
 
 
 class WordIds(dict):
-    """Maps a word to its ids, packed as little-endian 32-bit integers.
+    """Maps a part of a word to its ids, packed as little-endian 32-bit integers.
 
     The vocabulary never joins text across white space, nor letters with digits
     or signs, so a text's ids are those of its words, and a word's those of its
-    parts. Both come back often, and the tokenizer sees each part only once.
+    parts. Parts come back much more often than words, and the tokenizer sees
+    each only once.
     """
 
     def __init__(self, definition: str):
@@ -138,35 +144,36 @@ class WordIds(dict):
         vocabulary = self.tokenizer.get_vocab()
         self.ends_part = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_part[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text. Arrow splits the texts and numbers their words,
-        so that only different words are looked up here."""
-        cut = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        numbered = cut.flatten().dictionary_encode()
-        words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self) > REMEMBERED_WORDS:
+        """The ids of each text. Arrow splits the texts and numbers their words and
+        those words' parts, so that only different parts are looked up here."""
+        in_text = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = in_text.flatten().dictionary_encode()
+        in_word = cut_parts(words.dictionary)
+        numbered = in_word.flatten().dictionary_encode()
+        parts = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self) > REMEMBERED_PARTS:
             self.clear()
-            self.parts.clear()
-        new = {word: cut_parts(word) for word in set(words).difference(self)}
-        self._encode_parts(list(set().union(*new.values()).difference(self.parts)))
-        self.update((word, b"".join(map(self.parts.__getitem__, parts))) for word, parts in new.items())
-        held = list(map(self.__getitem__, words))
-        for word, parts in new.items():
-            if len(word) > 100:
-                del self[word]
-                for part in parts:
-                    self.parts.pop(part, None)
-        return laid_out(held, numbered.indices.to_numpy(), np.diff(cut.offsets.to_numpy()))
+        new = [part for part in parts if part not in self]
+        self._encode_parts(new)
+        held = list(map(self.__getitem__, parts))
+        for part in new:
+            if len(part) > 100:
+                del self[part]
+        ids, sizes = np.frombuffer(b"".join(held), "<u4"), np.fromiter(map(len, held), np.int64, len(held)) // 4
+        ids, sizes = laid_out(ids, sizes, numbered.indices.to_numpy(), np.diff(in_word.offsets.to_numpy()))
+        ids, sizes = laid_out(ids, sizes, words.indices.to_numpy(), np.diff(in_text.offsets.to_numpy()))
+        together, bounds = ids.tobytes(), np.cumsum([0, *(4 * sizes)]).tolist()
+        return [together[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _encode_parts(self, parts: list[str]) -> None:
         """Encode many parts as one text, which costs half as much as one by one;
         the ids that end a part tell where to cut."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        whole = [part for part in parts if BEYOND_LATIN.search(part)]
+        whole = [part for part in parts if not part or BEYOND_LATIN.search(part)]
         for part, coded in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
-            self.parts[part] = np.array(coded.ids, "<u4").tobytes()
+            self[part] = np.array(coded.ids, "<u4").tobytes()
         plain = list(set(parts).difference(whole))
         for i in range(0, len(plain), 1000):
             some = plain[i:i + 1000]
@@ -174,22 +181,22 @@ class WordIds(dict):
             ids = np.array(coded.ids, "<u4")
             ends = (np.flatnonzero(self.ends_part[ids]) * 4 + 4).tolist()
             packed = ids.tobytes()
-            self.parts.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+            self.update(zip(some, (packed[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
 
-def laid_out(held: list[bytes], which: np.ndarray, n_words: np.ndarray) -> list[bytes]:
-    """The ids of each text, of ``n_words`` words each; word number k has the ids ``held[k]``."""
-    starts = np.cumsum([0, *map(len, held)], dtype=np.int32) // 4
-    sizes, ids = np.diff(starts), np.frombuffer(b"".join(held), "<u4")
-    pieces = []
+def laid_out(ids: np.ndarray, sizes: np.ndarray, which: np.ndarray, n_pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of wholes, of ``n_pieces`` pieces each, end to end, and how many each has.
+
+    ``which`` numbers the pieces; piece k has ``sizes[k]`` of the given ``ids``."""
+    starts = (np.cumsum(sizes) - sizes).astype(np.int32)
+    sizes, laid = sizes.astype(np.int32), [np.empty(0, "<u4")]
     for i in range(0, len(which), 1 << 14):
-        word = which[i:i + (1 << 14)]
-        size = sizes[word]
+        piece = which[i:i + (1 << 14)]
+        size = sizes[piece]
         ends = np.cumsum(size, dtype=np.int32)
-        pieces.append(ids[np.repeat(starts[word] - ends + size, size) + np.arange(ends[-1], dtype=np.int32)].tobytes())
-    together, ends = b"".join(pieces), np.concatenate([[0], np.cumsum(sizes[which], dtype=np.int64)])
-    bounds = (4 * ends[np.cumsum([0, *n_words])]).tolist()
-    return [together[a:b] for a, b in zip(bounds, bounds[1:])]
+        laid.append(ids[np.repeat(starts[piece] - ends + size, size) + np.arange(ends[-1], dtype=np.int32)])
+    ends = np.concatenate([[0], np.cumsum(sizes[which], dtype=np.int64)])
+    return np.concatenate(laid), np.diff(ends[np.cumsum([0, *n_pieces])])
 
 
 def encoded(batches: Iterator[pa.RecordBatch], words: WordIds) -> Iterator[tuple[int | None, bytes]]:

@@ -51,6 +51,14 @@ def test_files_hold_the_tokenizers_ids_in_order(documents, tokenizer, tmp_path,
     assert files.agg({"n_ids": "sum"}).first()[0] == start
 
 
+def test_words_of_known_parts_cost_nothing_more(tokenizer):
+    ids = tf.WordIds(tokenizer.to_str())
+    words = [f"{a}-{b}{c}" for a in ("one", "Two", "été") for b in ("km", "İ", "kg") for c in range(1000)]
+    found = ids.encode(pa.array([" ".join(words), None]))
+    assert np.frombuffer(found[0], "<u4").tolist() == tokenizer.encode(" ".join(words), add_special_tokens=False).ids
+    assert found[1] == b"" and len(ids) < 3100  # the 3,000 words with İ are left whole
+
+
 def test_few_texts_are_encoded_at_once():
     class Sizes(list):
         def encode(self, texts):
