@@ -10,6 +10,10 @@ the smaller of its two demands, and they must stand so far in front that what
 follows can still make up the overlap. For texts of like size that is about half
 the prefix, so near copies that differ a little too much never meet.
 
+Those that meet all the same are told apart by sketches, a few bits for each
+n-gram. A sketch can't hide a difference that is not there, so only pairs whose
+sketches are alike enough need their whole sets, which are some twenty times larger.
+
 Groups of near copies would still make a pair for every two members. So texts
 are first compared with one centre per n-gram, the text where it stands
 foremost. After that, only pairs that lie in different components are left.
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainpulse.llm.common import documents, small_batches, stored
@@ -87,8 +91,23 @@ def choose_prefix(ngrams: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], p
     return ngrams[order[:length[best]]], int(shared[best])
 
 
+def sketch(ngrams: np.ndarray) -> bytes:
+    """Whether an odd number of n-grams falls on each bit; there are two to four bits for each n-gram."""
+    bits = 1 << max(6, (2 * len(ngrams) - 1).bit_length())
+    met = np.bincount((ngrams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((met & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """So many n-grams at least stand in only one of the two sets with these sketches."""
+    x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    while len(y) > len(x):
+        y = y[:len(y) // 2] ^ y[len(y) // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def prefixes(docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per row: set size, a fingerprint of the set, its prefix and its demand."""
+    """Per row: set size, a fingerprint and a sketch of the set, its prefix and its demand."""
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, text, width))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +117,24 @@ def prefixes(docs: DataFrame, doc_id: str, text: str, width: int, percent: int)
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(map(len, sets), pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([sketch(s) if len(s) else None for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(np.cumsum([0, *(len(p) for p, _ in chosen)]).astype(np.int32),
                                          np.concatenate([p for p, _ in chosen]).view(np.int64)),
-                pa.array([k for _, k in chosen], pa.int32())], ["doc_id", "n", "same", "prefix", "demand"])
+                pa.array([k for _, k in chosen], pa.int32())], ["doc_id", "n", "same", "sketch", "prefix", "demand"])
 
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-        build, "doc_id long, n long, same binary, prefix array<long>, demand int")
+        build, "doc_id long, n long, same binary, sketch binary, prefix array<long>, demand int")
+
+
+def with_those_before(prefix: str) -> Column:
+    """Each n-gram of a prefix with a fingerprint of the ``MOST_SHARED`` ones before it.
+
+    Where two texts agree in both, they have met often enough further in front."""
+    def entry(ngram: Column, place: Column) -> Column:
+        before = F.xxhash64(*(F.get(prefix, place - k) for k in range(1, MOST_SHARED + 1)))
+        return F.struct(ngram.alias("ngram"), F.when(place >= MOST_SHARED, before).alias("before"))
+
+    return F.transform(prefix, entry)
 
 
 def reaches(rest: str, before: str, sizes: str, percent: int) -> Column:
@@ -118,6 +149,25 @@ def may_link(a: str, b: str, percent: int) -> Column:
                    f"least({a}.place, {b}.place, {a}.demand - 1, {b}.demand - 1)", f"{a}.n + {b}.n", percent)
 
 
+def alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sketches leave it open that their sets overlap enough."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = np.array([least_difference(x, y) for x, y in zip(
+                batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist())], np.int64)
+            sizes = batch.column("sizes").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * differ <= (100 - percent) * sizes))
+
+    sketches = stored(sets.where("n > 0").select("doc_id", "n", "sketch").join(ids(pairs), "doc_id"), "ngram-sketches")
+    both = (pairs.join(sketches.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("of_a")), "a")
+            .join(sketches.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("of_b")), "b"))
+    return both.select("a", "b", "of_a", "of_b", F.expr("n_a + n_b").alias("sizes")).mapInArrow(keep, "a long, b long")
+
+
+def ids(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+
 def compare(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets overlap enough."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +185,7 @@ def compare(pairs: DataFrame, docs: DataFrame, doc_id: str, text: str, width: in
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(needed, "doc_id")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(ids(pairs), "doc_id")
     sets = stored(texts.mapInArrow(build, "doc_id long, ngrams binary"), "ngram-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("ngrams").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("ngrams").alias("of_b")), "b"))
@@ -174,33 +223,37 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, doc_id: str
     nodes = stored(sets.where("same IS NOT NULL").groupBy("same").agg(
         F.min(F.struct("doc_id", "n", "demand", "prefix")).alias("node")).select("same", "node.*"), "ngram-nodes")
     # Most n-grams stand in one text only and can't link anything; others stand too far back for even the smallest partner.
-    common = (nodes.select("n", F.explode("prefix").alias("ngram")).groupBy("ngram")
-              .agg(F.count("*").alias("k"), F.min("n").alias("least_n")).where("k > 1").select("ngram", "least_n"))
-    index = stored(nodes.select("doc_id", "n", "demand", F.posexplode("prefix").alias("place", "ngram"))
-                   .join(common, "ngram").where(reaches("n - place", "least(place, demand - 1)", "n + least_n", percent))
-                   .drop("least_n"), "ngram-index")
-
-    def shared(a: DataFrame, b: DataFrame, extra: str) -> DataFrame:
-        """Pairs that have enough prefix n-grams in common, and how many."""
-        return (a.alias("a").join(b.alias("b"), "ngram").where(F.expr(extra) & may_link("a", "b", percent))
+    same_ngram = Window.partitionBy("ngram")
+    index = stored(nodes.select("doc_id", "n", "demand", F.posexplode(with_those_before("prefix")).alias("place", "at"))
+                   .select("doc_id", "n", "demand", "place", "at.*")
+                   .withColumns({"k": F.count("*").over(same_ngram), "least_n": F.min("n").over(same_ngram)})
+                   .where("k > 1").where(reaches("n - place", "least(place, demand - 1)", "n + least_n", percent))
+                   .drop("k", "least_n")
+                   .withColumn("centre", F.min(F.struct("place", "doc_id", "n", "demand")).over(same_ngram)), "ngram-index")
+
+    def shared(met: DataFrame, extra: str) -> DataFrame:
+        """Of texts a and b that meet in an n-gram, the pairs that have enough of them in common, and how many."""
+        return (met.where(F.expr(extra) & may_link("a", "b", percent))
                 .groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
                 .agg(F.count("*").alias("n"), F.min(F.least("a.demand", "b.demand")).alias("demand"))
                 .where("n >= demand"))
 
-    centres = (index.groupBy("ngram").agg(F.min(F.struct("place", "doc_id", "n", "demand")).alias("c"))
-               .select("ngram", "c.*"))
     # Two centres a text are enough here: what they miss is an open pair below.
-    near = (shared(centres, index, "a.doc_id != b.doc_id").groupBy("b")
+    with_centre = index.select(F.col("centre").alias("a"), F.struct("place", "doc_id", "n", "demand").alias("b"))
+    near = (shared(with_centre, "a.doc_id != b.doc_id").groupBy("b")
             .agg(F.min("a").alias("first"), F.max_by("a", "n").alias("closest"))
             .select(F.explode(F.array_distinct(F.array("first", "closest"))).alias("a"), "b"))
     options = docs, doc_id, text, width, percent
-    links = stored(compare(stored(near, "centre-pairs"), *options), "centre-links")
+    near = stored(alike(stored(near, "centre-pairs"), sets, percent), "like-centre-pairs")
+    links = stored(compare(near, *options), "centre-links")
     known = components(links)
-    placed = index.join(known, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    open_ngrams = placed.groupBy("ngram").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x != y")
-    placed = stored(placed.join(open_ngrams.select("ngram"), "ngram"), "open-ngrams")
-    pairs = stored(shared(placed, placed, "a.doc_id < b.doc_id AND a.component_id != b.component_id")
-                   .select("a", "b"), "open-pairs")
+    placed = (index.drop("centre").join(known, "doc_id", "left")
+              .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+              .withColumns({"x": F.min("component_id").over(same_ngram), "y": F.max("component_id").over(same_ngram)})
+              .where("x != y").drop("x", "y"))
+    first_met = "a.doc_id < b.doc_id AND a.component_id != b.component_id AND coalesce(a.before != b.before, true)"
+    pairs = stored(shared(placed.alias("a").join(placed.alias("b"), "ngram"), first_met).select("a", "b"), "open-pairs")
+    pairs = stored(alike(pairs, sets, percent), "like-open-pairs")
     if not pairs.isEmpty():
         known = components(links.union(compare(pairs, *options)))
     of_set = nodes.select("same", F.col("doc_id").alias("first")).join(

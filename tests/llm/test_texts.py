@@ -95,6 +95,31 @@ def test_near_copies_too_far_apart_are_not_all_compared(documents, monkeypatch):
     assert sum(compared) <= 4 * len(copies)
 
 
+def test_unlike_texts_are_told_apart_without_their_whole_sets(documents, monkeypatch):
+    words, compared, compare = [f"word{k}" for k in range(150)], [], ngram_join.compare
+
+    def counted(pairs, *options):
+        compared.append(pairs.count())
+        return compare(pairs, *options)
+
+    # The last two texts differ in one word and link; all others have four words of their own.
+    copies = [" ".join(f"w{k}" if j % 37 == k % 37 and j > 36 else w for j, w in enumerate(words)) for k in range(40)]
+    copies += [" ".join(words), " ".join([*words[:-1], "last"])]
+    monkeypatch.setattr(ngram_join, "compare", counted)
+    found = {r.doc_id: r.component_id for r in ngram_join.near_copies(documents(*copies), 3, 90).collect()}
+    assert found == {**{i: i for i in range(41)}, 41: 40}
+    assert sum(compared) <= 4
+
+
+def test_sketches_never_make_sets_differ_more_than_they_do():
+    draw = np.random.default_rng(5)
+    for size, more in [(1, 0), (1, 40), (30, 3), (300, 20), (300, 900), (5000, 10)]:
+        common = draw.integers(0, 1 << 63, size, np.uint64)
+        a, b = (np.unique(np.concatenate([common, draw.integers(0, 1 << 63, n, np.uint64)])) for n in (more, more // 2))
+        assert ngram_join.least_difference(ngram_join.sketch(a), ngram_join.sketch(b)) <= len(np.setxor1d(a, b))
+    assert ngram_join.least_difference(ngram_join.sketch(a), ngram_join.sketch(a)) == 0
+
+
 def test_one_of_each_copy_stays_with_its_columns(documents):
     docs = documents(PASSAGE, "other words", PASSAGE, None, None)
     kept = ngram_join.keep_one_of_each(docs)
